@@ -284,3 +284,163 @@ def order_sellers(spark, root) -> DataFrame:
 
 def order_timeline(spark, root) -> DataFrame:
     return E.order_timeline(_t(spark, root))
+
+
+# whole-page jobs
+def dashboard_refresh(spark, root) -> DataFrame:
+    from shopgauge.plans.dashboard import dashboard_refresh as refresh
+
+    return refresh(_t(spark, root))
+
+
+def search_drilldown(spark, root) -> DataFrame:
+    from shopgauge.plans.dashboard import search_drilldown as drill
+
+    return drill(_t(spark, root), SEARCH_TERM)
+
+
+def register_views(spark, root) -> DataFrame:
+    from shopgauge.plans.dashboard import register_views as register
+
+    return register(spark, _t(spark, root))
+
+
+def report_csv_export(spark, root, target: str | None = None) -> DataFrame:
+    from shopgauge.plans.dashboard import export_reports
+    from shopgauge.session import new_run_dir
+
+    return export_reports(_t(spark, root), target or new_run_dir(spark, "report-csv"))
+
+
+# approximate variants
+def approx_global_kpis(spark, root) -> DataFrame:
+    from shopgauge.plans.approx import approx_global_kpis as run
+
+    return run(_t(spark, root))
+
+
+def approx_seller_profile(spark, root) -> DataFrame:
+    from shopgauge.plans.approx import approx_seller_profile as run
+
+    return run(_t(spark, root))
+
+
+def approx_impute_median(spark, root) -> DataFrame:
+    from shopgauge.plans.approx import approx_impute_median as run
+
+    return run(_t(spark, root))
+
+
+# profiling, cleaning and validation
+def _raw(spark, root):
+    from shopgauge.sources.tables import read_raw_tables
+
+    return read_raw_tables(spark, root)
+
+
+def _deduped(spark, root):
+    from shopgauge.sources.pipeline import deduplicated
+
+    return deduplicated(_raw(spark, root))
+
+
+def _stored(spark, root):
+    from shopgauge.sources.pipeline import stored_tables
+
+    return stored_tables(_raw(spark, root), impute=False)
+
+
+def table_profile(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import table_profile as run
+
+    return run(_raw(spark, root))
+
+
+def null_counts(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import null_counts as run
+
+    return run(_raw(spark, root))
+
+
+def drop_duplicate_rows(spark, root) -> DataFrame:
+    from shopgauge.model import CLEANED_RAW_TABLES
+    from shopgauge.operators.quality import dedup_report
+
+    raw = _raw(spark, root)
+    return dedup_report({name: raw[name] for name in CLEANED_RAW_TABLES})
+
+
+def coerce_timestamps(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import coerce_order_timestamps
+
+    return coerce_order_timestamps(_raw(spark, root)["shop_orders"])
+
+
+def fill_constants(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import fill_report
+
+    return fill_report(_deduped(spark, root))
+
+
+def impute_median(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import median_report
+
+    return median_report(_deduped(spark, root)["products"])
+
+
+def cast_money(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import money_report
+
+    return money_report(_deduped(spark, root))
+
+
+def check_columns(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import check_columns as run
+
+    return run(_stored(spark, root))
+
+
+def check_primary_keys(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import check_primary_keys as run
+
+    return run(_stored(spark, root))
+
+
+def check_foreign_keys(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import check_foreign_keys as run
+
+    return run(_stored(spark, root))
+
+
+def payment_surrogate_key(spark, root) -> DataFrame:
+    from shopgauge.operators.quality import add_payment_ids
+
+    return add_payment_ids(_t(spark, root).payments)
+
+
+def conform_schema(spark, root) -> DataFrame:
+    from shopgauge.sources.pipeline import conform_report
+
+    return conform_report(_raw(spark, root))
+
+
+# loads into stored snapshots
+def snapshot_load(spark, root, target: str | None = None) -> DataFrame:
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.pipeline import snapshot_load as run
+
+    return run(spark, _raw(spark, root), target or new_run_dir(spark, "snapshot"))
+
+
+def full_refresh(spark, root, target: str | None = None) -> DataFrame:
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.pipeline import full_refresh as run
+
+    return run(spark, _raw(spark, root), target or new_run_dir(spark, "store"))
+
+
+def replace_lookup(spark, root, target: str | None = None) -> DataFrame:
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.pipeline import replace_lookup as run
+
+    return run(spark, _raw(spark, root)["category_translation"], target or new_run_dir(spark, "lookup"))

@@ -29,11 +29,12 @@ def _zero():
 # ---------------------------------------------------------------- all statuses
 
 
-def global_kpis(t: Tables) -> DataFrame:
+def global_kpis(t: Tables, approx_rsd: float | None = None) -> DataFrame:
     """Whole-business totals as independent aggregates, computed in one pass.
 
     The four inputs are stacked into one narrow tagged frame and aggregated
-    once, which avoids joining one-row results together.
+    once, which avoids joining one-row results together. With ``approx_rsd``
+    the two distinct counts use HyperLogLog++ sketches of that relative error.
     """
     s = "string"
     stacked = (
@@ -68,10 +69,15 @@ def global_kpis(t: Tables) -> DataFrame:
             )
         )
     )
+    if approx_rsd is None:
+        distinct = F.count_distinct
+    else:
+        def distinct(c):
+            return F.approx_count_distinct(c, approx_rsd)
     totals = stacked.agg(
         F.sum("pv").alias("revenue"),
-        F.count_distinct("oid").alias("orders"),
-        F.count_distinct("uid").alias("people"),
+        distinct("oid").alias("orders"),
+        distinct("uid").alias("people"),
         exact_mean(F.col("score"), integral=True).alias("average_rating"),
     )
     return totals.select(

@@ -1,0 +1,163 @@
+"""The load job: raw exports -> profile -> clean -> validate -> one committed snapshot.
+
+Order matters and follows the business rules: profile the raw data first;
+then for the six cleaned tables drop exact duplicate rows, parse timestamps,
+fill text defaults, impute product measures with exact medians and cast money
+strictly; sellers, geolocation (copies kept) and the category lookup are
+stored as received. The stored schema's constraints are checked on the
+cleaned tables before anything is written: any violation fails the job and
+nothing becomes visible.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopgauge.model import CLEANED_RAW_TABLES, CLUSTER_KEYS, RAW_TABLES, STORED_NAMES
+from shopgauge.operators import quality as Q
+from shopgauge.operators.cleaning import drop_duplicate_rows
+from shopgauge.sources.snapshot import SnapshotStore
+from shopgauge.sources.tables import clean_table, conform_types
+
+# Parents before children, so a relational target could enforce its keys on insert.
+WRITE_ORDER = (
+    "customers",
+    "products",
+    "sellers",
+    "orders",
+    "order_items",
+    "payments",
+    "reviews",
+    "geolocation",
+    "product_category_name_translation",
+)
+
+
+class ConstraintViolation(RuntimeError):
+    """Raised when cleaned tables break a declared constraint; nothing was written."""
+
+    def __init__(self, violations: list[tuple]):
+        self.violations = violations
+        shown = "; ".join(" ".join(str(v) for v in row) for row in violations[:20])
+        super().__init__(f"{len(violations)} constraint checks failed: {shown}")
+
+
+def deduplicated(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six cleaned tables after whole-row dedup only, keyed by raw name."""
+    return {name: drop_duplicate_rows(raw[name], CLUSTER_KEYS.get(name)) for name in CLEANED_RAW_TABLES}
+
+
+def stored_tables(raw: Mapping[str, DataFrame], impute: bool = True, **ranking) -> dict[str, DataFrame]:
+    """The nine tables as the snapshot stores them, keyed by stored name.
+
+    ``impute`` fills null product measures with each column's exact median.
+    Payments get their generated payment_id.
+    """
+    out: dict[str, DataFrame] = {}
+    for name in RAW_TABLES:
+        if name in CLEANED_RAW_TABLES:
+            df = clean_table(name, raw[name])
+        elif name == "category_translation":
+            df = raw[name]
+        else:
+            df = conform_types(name, raw[name])
+        out[STORED_NAMES[name]] = df
+    if impute:
+        medians = Q.median_report(out["products"], **ranking).select("column", "median").collect()
+        out["products"] = Q.impute_medians(out["products"], {r["column"]: r["median"] for r in medians})
+    out["payments"] = Q.add_payment_ids(out["payments"], **ranking)
+    return out
+
+
+def validation_report(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """All constraint checks as (check, table_or_constraint, detail, violations) rows."""
+    cols = Q.check_columns(stored).select(
+        F.lit("column").alias("check"), "table", F.concat_ws(":", "column", "rule").alias("detail"),
+        F.col("violations"),
+    )
+    keys = Q.check_primary_keys(stored).select(
+        F.lit("primary_key").alias("check"), "table", "key_columns",
+        (F.col("duplicated_keys") + F.col("null_keys")).alias("violations"),
+    ).withColumnRenamed("key_columns", "detail")
+    fks = Q.check_foreign_keys(stored).select(
+        F.lit("foreign_key").alias("check"), F.col("constraint").alias("table"), F.lit("orphans").alias("detail"),
+        F.col("orphans").alias("violations"),
+    )
+    return cols.unionByName(keys).unionByName(fks)
+
+
+def snapshot_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, **ranking) -> DataFrame:
+    """Profile, clean and validate the raw tables, then write them as one snapshot.
+
+    Returns (table, rows) per stored table. Raises ConstraintViolation, having
+    written nothing, when any check fails. A rerun writes a new snapshot that
+    replaces the previous one for readers; it never adds rows to it.
+    """
+    store = SnapshotStore(spark, target)
+    profile = Q.table_profile(raw)
+    profile.cache()
+    profile.count()
+    stored = stored_tables(raw, **ranking)
+    failures = validation_report(stored).where(F.col("violations") > 0).collect()
+    if failures:
+        profile.unpersist()
+        raise ConstraintViolation([tuple(r) for r in failures])
+    ordered = {name: stored[name] for name in WRITE_ORDER}
+    ordered["raw_profile"] = profile
+    snapshot_id = store.write(ordered)
+    profile.unpersist()
+    return store.snapshot_rows(snapshot_id).where(F.col("table") != "raw_profile")
+
+
+def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, **ranking) -> DataFrame:
+    """Replace the eight stored data tables with freshly loaded ones in one snapshot.
+
+    Tables are loaded the standard way (dedup, parse, money; geolocation keeps
+    its copies). Returns (table, rows now stored).
+    """
+    stored = stored_tables(raw, impute=False, **ranking)
+    store = SnapshotStore(spark, target)
+    ordered = {name: stored[name] for name in WRITE_ORDER if name != "product_category_name_translation"}
+    snapshot_id = store.write(ordered)
+    return store.snapshot_rows(snapshot_id)
+
+
+def replace_lookup(spark: SparkSession, translation: DataFrame, target: str) -> DataFrame:
+    """Replace the stored category lookup, schema included; returns the rows written."""
+    store = SnapshotStore(spark, target)
+    snapshot_id = store.write({"product_category_name_translation": translation})
+    return store.snapshot_rows(snapshot_id).select("rows")
+
+
+def conform_report(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per raw table and column of its conformed schema: Spark type and 1-based position.
+
+    Every row of every table is conformed (each value cast once, strict money
+    casts included), so a table that cannot take its declared types fails
+    here rather than at load time.
+    """
+    frames = []
+    for name in RAW_TABLES:
+        conformed = conform_types(name, raw[name])
+        fields = conformed.schema.fields
+        checked = conformed.agg(*[F.count(f.name).alias(f"_c{i}") for i, f in enumerate(fields)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("table"),
+                    F.lit(f.name).alias("column"),
+                    F.lit(f.dataType.simpleString()).alias("spark_type"),
+                    F.lit(i + 1).alias("position"),
+                    F.col(f"_c{i}").alias("_values"),
+                )
+                for i, f in enumerate(fields)
+            ]
+        )
+        frames.append(checked.select(F.inline(rows)).drop("_values"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
