@@ -182,8 +182,7 @@ def positions(
     return (
         keyed.withColumn("_rank_within", within)
         .join(offsets, [*part, _BUCKET], "inner")
-        .withColumn(out, (F.col("_rank_offset") + F.col("_rank_within")).cast("long"))
-        .drop(_KEY, _BUCKET, "_rank_within", "_rank_offset")
+        .select(*df.columns, (F.col("_rank_offset") + F.col("_rank_within")).cast("long").alias(out))
     )
 
 

@@ -26,6 +26,11 @@ EPOCH_TEXT = "1970-01-01 00:00:00"
 SEARCH_BRANCHES = ("Customer", "Customer ID", "Order", "Product", "Seller")
 
 
+def sorted_distinct_text(column: str) -> Column:
+    """Aggregate: distinct non-null values sorted ascending and joined by ', '; null if none."""
+    return F.expr(f"listagg(DISTINCT {column}, ', ') WITHIN GROUP (ORDER BY {column})")
+
+
 def _restrict(df: DataFrame, keys: DataFrame | None, columns: list[str]) -> DataFrame:
     if keys is None:
         return df
@@ -249,7 +254,7 @@ def _order_history_rows(t: Tables, keys: DataFrame | None) -> DataFrame:
     pay = t.payments.groupBy("order_id").agg(
         F.sum("payment_value").alias("pay_sum"),
         F.count(F.lit(1)).alias("pay_rows"),
-        F.listagg_distinct("payment_type", ", ").alias("payment_types"),
+        sorted_distinct_text("payment_type").alias("payment_types"),
     )
     rev = review_stats(t.reviews)
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
@@ -300,7 +305,7 @@ def customer_spend_series(t: Tables, keys: DataFrame | None = None) -> DataFrame
 def payment_summary_by_order(payments: DataFrame) -> DataFrame:
     """Per paid order: distinct types joined by ', ', largest installment count, payment total."""
     return payments.groupBy("order_id").agg(
-        F.listagg_distinct("payment_type", ", ").alias("payment_type"),
+        sorted_distinct_text("payment_type").alias("payment_type"),
         F.max("payment_installments").alias("payment_installments"),
         F.sum("payment_value").cast("decimal(18,2)").alias("payment_value"),
     )
