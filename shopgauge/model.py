@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -235,29 +235,64 @@ SEGMENT_ORDER = (
 DELIVERED = "delivered"
 
 
-@dataclass(frozen=True)
+TABLE_FIELDS = (
+    "customers",
+    "orders",
+    "order_items",
+    "payments",
+    "reviews",
+    "products",
+    "sellers",
+    "geolocation",
+    "translation",
+)
+
+
 class Tables:
     """The loaded dataset: cleaned, typed DataFrames under their stored names.
 
     ``orders`` is the cleaned ``shop_orders`` export, ``payments`` the cleaned
-    ``order_payments`` and ``reviews`` the cleaned ``order_reviews``.
+    ``order_payments`` and ``reviews`` the cleaned ``order_reviews``. Tables
+    may be given as DataFrames or as zero-argument builders; a builder runs on
+    first access only, so a job plans just the tables it touches.
     """
 
-    customers: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    geolocation: DataFrame
-    translation: DataFrame
-
-    def with_tables(self, **changes: DataFrame) -> "Tables":
-        return replace(self, **changes)
+    __slots__ = ("_sources", "_built")
+
+    def __init__(self, **tables):
+        unknown = set(tables) - set(TABLE_FIELDS)
+        missing = set(TABLE_FIELDS) - set(tables)
+        if unknown or missing:
+            raise TypeError(f"Tables needs exactly {TABLE_FIELDS}; unknown {sorted(unknown)}, missing {sorted(missing)}")
+        self._sources = dict(tables)
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source if isinstance(source, DataFrame) else source()
+        return self._built[name]
+
+    customers = property(lambda self: self._get("customers"))
+    orders = property(lambda self: self._get("orders"))
+    order_items = property(lambda self: self._get("order_items"))
+    payments = property(lambda self: self._get("payments"))
+    reviews = property(lambda self: self._get("reviews"))
+    products = property(lambda self: self._get("products"))
+    sellers = property(lambda self: self._get("sellers"))
+    geolocation = property(lambda self: self._get("geolocation"))
+    translation = property(lambda self: self._get("translation"))
+
+    def with_tables(self, **changes) -> "Tables":
+        sources = {name: self._built.get(name, self._sources[name]) for name in TABLE_FIELDS}
+        sources.update(changes)
+        return Tables(**sources)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self._get(name) for name in TABLE_FIELDS}
+
+    def __repr__(self) -> str:
+        return f"Tables({', '.join(TABLE_FIELDS)})"
 
 
 ALL = "All"

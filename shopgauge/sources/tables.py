@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopgauge.model import (
     CLUSTER_KEYS,
@@ -39,9 +40,23 @@ def raw_table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def raw_schema(name: str) -> T.StructType:
+    """Declared schema of a raw Parquet export: text, except int and double columns."""
+    fields = []
+    for c in RAW_COLUMNS[name]:
+        if c in INT_COLUMNS.get(name, ()):
+            dtype = T.IntegerType()
+        elif c in DOUBLE_COLUMNS.get(name, ()):
+            dtype = T.DoubleType()
+        else:
+            dtype = T.StringType()
+        fields.append(T.StructField(c, dtype, True))
+    return T.StructType(fields)
+
+
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw export table stored as Parquet under ``root``."""
-    return spark.read.parquet(raw_table_path(root, name))
+    """Read one raw export table stored as Parquet under ``root`` with its declared schema."""
+    return spark.read.schema(raw_schema(name)).parquet(raw_table_path(root, name))
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -56,12 +71,13 @@ def conform_types(name: str, df: DataFrame) -> DataFrame:
     double columns are cast to int and double; other columns stay strings.
     """
     df = cast_money(coerce_timestamps(df, TIMESTAMP_COLUMNS.get(name, ())), MONEY_COLUMNS.get(name, ()))
+    schema = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     casts = {}
     for c in INT_COLUMNS.get(name, ()):
-        if c in df.columns and df.schema[c].dataType.simpleString() != "int":
+        if schema.get(c, "int") != "int":
             casts[c] = F.col(c).cast("int")
     for c in DOUBLE_COLUMNS.get(name, ()):
-        if c in df.columns and df.schema[c].dataType.simpleString() != "double":
+        if schema.get(c, "double") != "double":
             casts[c] = F.col(c).cast("double")
     if casts:
         df = df.withColumns(casts)
@@ -80,22 +96,26 @@ def clean_table(name: str, df: DataFrame, dedup: bool = True, fill: bool = True)
     return df
 
 
+def _loaders(raw_of) -> dict:
+    """Zero-argument builders of the loaded tables from a raw-table accessor."""
+    return {
+        "customers": lambda: clean_table("customers", raw_of("customers")),
+        "orders": lambda: clean_table("shop_orders", raw_of("shop_orders")),
+        "order_items": lambda: clean_table("order_items", raw_of("order_items")),
+        "payments": lambda: clean_table("order_payments", raw_of("order_payments")),
+        "reviews": lambda: clean_table("order_reviews", raw_of("order_reviews")),
+        "products": lambda: clean_table("products", raw_of("products")),
+        "sellers": lambda: conform_types("sellers", raw_of("sellers")),
+        "geolocation": lambda: conform_types("geolocation", raw_of("geolocation")),
+        "translation": lambda: raw_of("category_translation").select(*RAW_COLUMNS["category_translation"]),
+    }
+
+
 def tables_from_raw(raw: Mapping[str, DataFrame]) -> Tables:
     """Build the loaded dataset from raw tables keyed by raw name."""
-    c = {name: clean_table(name, raw[name]) for name in RAW_TABLES if name not in ("sellers", "geolocation", "category_translation")}
-    return Tables(
-        customers=c["customers"],
-        orders=c["shop_orders"],
-        order_items=c["order_items"],
-        payments=c["order_payments"],
-        reviews=c["order_reviews"],
-        products=c["products"],
-        sellers=conform_types("sellers", raw["sellers"]),
-        geolocation=conform_types("geolocation", raw["geolocation"]),
-        translation=raw["category_translation"].select(*RAW_COLUMNS["category_translation"]),
-    )
+    return Tables(**_loaders(lambda name: raw[name]))
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Read the raw exports under ``root`` and return the loaded dataset."""
-    return tables_from_raw(read_raw_tables(spark, root))
+    """The loaded dataset over the raw exports under ``root``; tables are read on first use."""
+    return Tables(**_loaders(lambda name: read_raw_table(spark, root, name)))
