@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import ratio, round2, to_money
 from shopgauge.functions.temporal import month_start, parse_timestamp
 from shopgauge.model import DELIVERED, TIMESTAMP_COLUMNS, Tables
+from shopgauge.sources.tables import raw_schema
 
 
-def _source(spark: SparkSession, folder: str, like: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(like.schema)
+def _source(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Files landing in ``folder``, read with the raw export's declared schema."""
+    reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -48,9 +50,8 @@ def ingest_order_stream(
     Processes what has landed in ``source`` and stops (an available-now
     trigger); running it again later picks up only new files.
     """
-    like = spark.read.parquet(source)
     parsed = (
-        _source(spark, source, like, max_files_per_trigger)
+        _source(spark, source, "shop_orders", max_files_per_trigger)
         .dropDuplicates()
         .withColumns({c: parse_timestamp(F.col(c)) for c in TIMESTAMP_COLUMNS["shop_orders"]})
     )
@@ -99,7 +100,6 @@ def stream_monthly_revenue(
     Payments join the cleaned delivered orders that have a customer record
     (a stream-static join); late payments still count.
     """
-    like = spark.read.parquet(payments_source)
     orders = (
         t.orders.where(
             (F.col("order_status") == F.lit(DELIVERED)) & F.col("order_purchase_timestamp").isNotNull()
@@ -108,7 +108,7 @@ def stream_monthly_revenue(
         .select("order_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
     )
     payments = (
-        _source(spark, payments_source, like, max_files_per_trigger)
+        _source(spark, payments_source, "order_payments", max_files_per_trigger)
         .dropDuplicates()
         .select("order_id", to_money(F.col("payment_value"), "payment_value").alias("payment_value"))
     )
@@ -134,9 +134,8 @@ def stream_daily_review_scores(
 
     Re-exported reviews with a later answer time are different rows and count.
     """
-    like = spark.read.parquet(reviews_source)
     reviews = (
-        _source(spark, reviews_source, like, max_files_per_trigger)
+        _source(spark, reviews_source, "order_reviews", max_files_per_trigger)
         .dropDuplicates()
         .select(parse_timestamp(F.col("review_creation_date")).cast("date").alias("day"), "review_score")
         .where(F.col("day").isNotNull())
