@@ -21,6 +21,9 @@ from shopgauge.plans.reports import global_kpis
 # A per-seller sketch at 1% holds 16K registers (about 12 KB per count).
 GLOBAL_RSD = 0.005
 SELLER_RSD = 0.01
+# Distinct counts the sketch puts below this are recounted exactly; at 1%
+# error a true count under 100 never reaches it.
+EXACT_BELOW = 200
 
 
 def approx_global_kpis(t: Tables) -> DataFrame:
@@ -29,28 +32,42 @@ def approx_global_kpis(t: Tables) -> DataFrame:
 
 
 def approx_seller_profile(t: Tables) -> DataFrame:
-    """seller_profile for every seller with sketched distinct counts; GMV exact."""
+    """seller_profile for every seller with sketched distinct counts; GMV exact.
+
+    Sketches are used where they pay off, for sellers with many distinct
+    values. A seller whose sketch reports fewer than ``EXACT_BELOW`` values gets
+    an exact count from a second, small pass over just its rows, so counts
+    under 100 are always exact.
+    """
     items = t.order_items.select(
         "seller_id", "order_id", "product_id", (F.col("price") + F.col("freight_value")).alias("value")
+    ).join(t.orders.select("order_id", "customer_id"), "order_id", "left")
+    counted = ("order_id", "product_id", "customer_id")
+    names = ("total_orders", "unique_products", "unique_customers")
+    sketch = items.groupBy("seller_id").agg(
+        *[F.approx_count_distinct(c, SELLER_RSD).alias(f"a_{n}") for c, n in zip(counted, names)],
+        F.sum("value").alias("gmv"),
     )
-    sales = (
-        items.join(t.orders.select("order_id", "customer_id"), "order_id", "left")
+    small = sketch.where(F.least(*[F.col(f"a_{n}") for n in names]) < EXACT_BELOW).select("seller_id")
+    exact = (
+        items.join(small, "seller_id", "left_semi")
         .groupBy("seller_id")
-        .agg(
-            F.approx_count_distinct("order_id", SELLER_RSD).alias("total_orders"),
-            F.approx_count_distinct("product_id", SELLER_RSD).alias("unique_products"),
-            F.approx_count_distinct("customer_id", SELLER_RSD).alias("unique_customers"),
-            F.sum("value").alias("gmv"),
-        )
+        .agg(*[F.count_distinct(c).alias(f"e_{n}") for c, n in zip(counted, names)])
+    )
+    sales = sketch.join(exact, "seller_id", "left").select(
+        "seller_id",
+        "gmv",
+        *[
+            F.when(F.col(f"a_{n}") < EXACT_BELOW, F.col(f"e_{n}")).otherwise(F.col(f"a_{n}")).alias(n)
+            for n in names
+        ],
     )
     return t.sellers.join(sales, "seller_id", "left").select(
         "seller_id",
         "seller_zip_code_prefix",
         "seller_city",
         "seller_state",
-        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("unique_products"), F.lit(0)).cast("bigint").alias("unique_products"),
-        F.coalesce(F.col("unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names],
         F.coalesce(round2(F.col("gmv")), F.lit(0).cast("decimal(18,2)")).alias("seller_gmv"),
     )
 
