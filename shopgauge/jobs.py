@@ -444,3 +444,10 @@ def replace_lookup(spark, root, target: str | None = None) -> DataFrame:
     from shopgauge.sources.pipeline import replace_lookup as run
 
     return run(spark, _raw(spark, root)["category_translation"], target or new_run_dir(spark, "lookup"))
+
+
+def monthly_incremental_load(spark, root, target: str | None = None, stop_after: int | None = None) -> DataFrame:
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.incremental import MonthlyLoad
+
+    return MonthlyLoad(spark, target or new_run_dir(spark, "monthly-load")).run(_t(spark, root), stop_after)
