@@ -85,3 +85,35 @@ class SnapshotStore:
         if row is None:
             raise KeyError(f"no committed table {name!r} under {self.root}")
         return self.spark.read.parquet(self.snapshot_path(row[0], name))
+
+
+# Stored table name -> field of the loaded dataset.
+DATASET_FIELDS = {
+    "customers": "customers",
+    "orders": "orders",
+    "order_items": "order_items",
+    "payments": "payments",
+    "reviews": "reviews",
+    "products": "products",
+    "sellers": "sellers",
+    "geolocation": "geolocation",
+    "product_category_name_translation": "translation",
+}
+
+
+def load_snapshot_tables(spark: SparkSession, root: str):
+    """The loaded dataset read from a snapshot store's current tables.
+
+    Stored tables are already deduplicated, typed and filled, so reports run
+    on them without the per-query dedup shuffles of the raw path. The
+    generated payment_id is left out so payments have the loaded shape.
+    Tables are read on first use.
+    """
+    from shopgauge.model import Tables
+
+    store = SnapshotStore(spark, root)
+
+    def reader(stored: str):
+        return lambda: store.table(stored).drop("payment_id") if stored == "payments" else store.table(stored)
+
+    return Tables(**{field: reader(stored) for stored, field in DATASET_FIELDS.items()})

@@ -85,3 +85,15 @@ def test_monthly_load_resume_and_replay(spark, data_dir, scratch):
     orders = partial.table("orders")
     assert orders.count() == t.orders.count()
     assert orders.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_reports_on_snapshot_equal_reports_on_raw(spark, data_dir, scratch):
+    from shopgauge.sources.snapshot import load_snapshot_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    full_refresh(spark, raw, scratch)
+    replace_lookup(spark, raw["category_translation"], scratch)
+    stored = load_snapshot_tables(spark, scratch)
+    loaded = tables_from_raw(raw)
+    for report in (R.executive_kpis, R.category_performance, R.delivery_by_state, C.segment_kpis):
+        assert sorted(report(stored).collect()) == sorted(report(loaded).collect()), report.__name__
