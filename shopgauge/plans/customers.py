@@ -177,7 +177,8 @@ def rfm_scores(
     Quintiles follow SQL NTILE(5): people are numbered in order with ties
     broken by customer_unique_id, and the first N mod 5 buckets hold one extra
     person. By default recency orders dates descending with null dates first,
-    so the most recent buyers score 1, as the stored segmentation computes;
+    so the most recent buyers score 1 (the established scoring, kept so segments
+    stay comparable over time);
     ``recent_is_high=True`` orders ascending with nulls last instead.
     """
     metrics = rfm_metrics(t)

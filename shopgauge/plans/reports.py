@@ -154,8 +154,8 @@ def executive_kpis(
 ) -> DataFrame:
     """Headline figures over the filtered, paid, delivered orders.
 
-    By default an order's payments and reviews pair up as the dashboard's join
-    does, so revenue counts once per review and a score once per payment;
+    By default an order's payments and reviews pair up, as the headline figures
+    are defined, so revenue counts once per review and a score once per payment;
     ``count_once=True`` counts each payment and review once.
     """
     scope = scoped_orders(t, f, segments).select("order_id", "customer_unique_id")
