@@ -216,7 +216,8 @@ def customer_profile(t: Tables, keys: DataFrame | None = None, segments: DataFra
     """
     seg = segments if segments is not None else rfm_segment_table(t)
     seg = _restrict(seg, keys, ["customer_unique_id"])
-    return seg.join(representative_records(t.customers), "customer_unique_id", "inner").select(
+    records = _restrict(t.customers, keys, ["customer_unique_id"])
+    return seg.join(representative_records(records), "customer_unique_id", "inner").select(
         "customer_unique_id",
         "customer_id",
         "customer_city",
@@ -251,17 +252,19 @@ def customer_card(t: Tables, keys: DataFrame | None = None, segments: DataFrame
 
 def _order_history_rows(t: Tables, keys: DataFrame | None) -> DataFrame:
     records = _restrict(t.customers.select("customer_id", "customer_unique_id"), keys, ["customer_unique_id"])
-    pay = t.payments.groupBy("order_id").agg(
+    placed = t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp").join(
+        records, "customer_id", "inner"
+    )
+    order_keys = None if keys is None else placed.select("order_id")
+    pay = _restrict(t.payments, order_keys, ["order_id"]).groupBy("order_id").agg(
         F.sum("payment_value").alias("pay_sum"),
         F.count(F.lit(1)).alias("pay_rows"),
         sorted_distinct_text("payment_type").alias("payment_types"),
     )
-    rev = review_stats(t.reviews)
+    rev = review_stats(_restrict(t.reviews, order_keys, ["order_id"]))
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
     return (
-        t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-        .join(records, "customer_id", "inner")
-        .join(pay, "order_id", "left")
+        placed.join(pay, "order_id", "left")
         .join(rev, "order_id", "left")
         .select(
             "customer_unique_id",
@@ -437,15 +440,16 @@ def order_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     records = t.customers.select("customer_id", "customer_unique_id")
     orders = t.orders.join(records, "customer_id", "inner")
     orders = _restrict(orders, keys, ["customer_unique_id", "order_id"])
-    items = t.order_items.select(
+    order_keys = None if keys is None else keys.select("order_id")
+    items = _restrict(t.order_items, order_keys, ["order_id"]).select(
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
     )
     products = t.products.select("product_id", "product_category_name").join(
         t.translation, "product_category_name", "left"
     )
     sellers = t.sellers.select("seller_id", "seller_city", "seller_state")
-    pay = payment_summary_by_order(t.payments)
-    best = order_best_review(t)
+    pay = payment_summary_by_order(_restrict(t.payments, order_keys, ["order_id"]))
+    best = order_best_review(t, order_keys)
     return (
         orders.join(items, "order_id", "left")
         .join(products, "product_id", "left")
@@ -490,14 +494,22 @@ def resolve_entity(t: Tables, matches: DataFrame) -> DataFrame:
     its newest order among its items whose order has a customer record, and
     that order's person. Customer and Customer ID matches go to the person's
     newest order. Newest: latest purchase time, nulls last, ties by order_id.
+    Only the matched people's and sellers' orders are read.
     """
     records = t.customers.select("customer_id", "customer_unique_id")
     placed = t.orders.select("order_id", "customer_id", "order_purchase_timestamp").join(records, "customer_id", "inner")
-    person_newest = placed.groupBy("customer_unique_id").agg(
-        F.min(newest_first(F.col("order_purchase_timestamp"), F.col("order_id"))).alias("n")
-    ).select("customer_unique_id", F.col("n.order_id").alias("person_order"))
+    m = matches.select("matched_type", "matched_id", "customer_unique_id", "order_id", "seller_id")
+    people = m.where(F.col("matched_type").isin("Customer", "Customer ID")).select("customer_unique_id")
+    sellers = m.where(F.col("matched_type") == "Seller").select("seller_id")
+    person_newest = (
+        placed.join(people.distinct(), "customer_unique_id", "left_semi")
+        .groupBy("customer_unique_id")
+        .agg(F.min(newest_first(F.col("order_purchase_timestamp"), F.col("order_id"))).alias("n"))
+        .select("customer_unique_id", F.col("n.order_id").alias("person_order"))
+    )
     seller_newest = (
         t.order_items.select("seller_id", "order_id")
+        .join(sellers.distinct(), "seller_id", "left_semi")
         .join(placed, "order_id", "inner")
         .groupBy("seller_id")
         .agg(
@@ -514,7 +526,6 @@ def resolve_entity(t: Tables, matches: DataFrame) -> DataFrame:
             F.col("n.customer_unique_id").alias("seller_person"),
         )
     )
-    m = matches.select("matched_type", "matched_id", "customer_unique_id", "order_id", "seller_id")
     joined = m.join(person_newest, "customer_unique_id", "left").join(seller_newest, "seller_id", "left")
     kind = F.col("matched_type")
     return joined.select(

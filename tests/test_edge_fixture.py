@@ -152,3 +152,24 @@ def test_resolve_entity_targets(t):
     assert got[("Customer", "u1")] == ("u1", "o2")
     assert got[("Customer ID", "c1")] == ("u1", "o2")
     assert got[("Order", "o1")] == ("u1", "o1")
+
+
+def test_items_ranking_stays_inside_revenue_top(t):
+    top_revenue = {r["category"] for r in R.top_categories(t, n=2).collect()}
+    by_items = R.top_categories(t, by="items", n=2).collect()
+    assert {r["category"] for r in by_items} == top_revenue
+    assert [r["items_sold"] for r in by_items] == sorted((r["items_sold"] for r in by_items), reverse=True)
+
+
+def test_segment_panel_ignores_other_filters(t):
+    from shopgauge.plans.customers import segment_performance
+
+    rows = segment_performance(t).collect()
+    assert [r["customer_segment"] for r in rows] == ["Champions", "Potential Loyalists", "At Risk", "Needs Attention"]
+    assert sum(r["customer_count"] for r in rows) == 5
+    assert [r["customer_segment"] for r in segment_performance(t, "At Risk").collect()] == ["At Risk"]
+
+
+def test_state_filter_is_exact_text(t):
+    assert R.state_revenue(t, OrderFilter(state="sp")).count() == 0
+    assert [r["state"] for r in R.state_revenue(t, OrderFilter(state="SP")).collect()] == ["SP"]

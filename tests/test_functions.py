@@ -11,6 +11,7 @@ from shopgauge.functions.text import brl_money_text
 
 
 def test_parse_timestamp_accepts_only_real_dates(spark):
+    # Made-up timestamp texts, including deliberately broken ones.
     texts = ["2022-03-04 10:11:12", "2022-03-04", "", "   ", "not a date", "2022-02-30 00:00:00",
              "2021-13-01 10:00:00", "00/00/0000", "N/A", None, " 2022-03-04 10:11:12", "2022-03-04T10:11:12"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
