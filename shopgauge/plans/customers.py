@@ -20,19 +20,6 @@ from shopgauge.functions.numeric import INTEGRAL, exact_sum, ratio, round2
 from shopgauge.model import DELIVERED, SEGMENT_ORDER, Tables
 from shopgauge.operators.ranking import SINGLE_TASK_ROWS, SortKey, ntile
 
-RFM_COLUMNS = (
-    "customer_unique_id",
-    "last_purchase_date",
-    "frequency",
-    "monetary",
-    "recency_score",
-    "frequency_score",
-    "monetary_score",
-    "rfm_total_score",
-    "customer_segment",
-)
-
-
 def payment_stats(payments: DataFrame) -> DataFrame:
     """Per order: exact payment sum, non-null value count and payment row count."""
     return payments.groupBy("order_id").agg(
@@ -181,12 +168,11 @@ def rfm_scores(
     stay comparable over time);
     ``recent_is_high=True`` orders ascending with nulls last instead.
     """
-    metrics = rfm_metrics(t)
+    # One job materialises the per-person metrics into the checkpoint folder:
+    # the size check then reads the stored rows instead of recomputing the
+    # joins, and the three rankings share one input with a short lineage.
+    metrics = rfm_metrics(t).checkpoint()
     n = metrics.count()
-    large = n > single_task_rows
-    if large:
-        # Cut the lineage so the three rankings reuse one materialised input.
-        metrics = metrics.checkpoint()
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     person = SortKey("customer_unique_id")
     recency = (
