@@ -1,21 +1,20 @@
 """Exact global ranking without funnelling large inputs through one task.
 
 Spark's ``Window.orderBy`` with no partition moves every row to one task.
-That is fine for a few hundred thousand rows and wrong for a customer table
-at cluster scale. The operators here compute the exact same positions in a
-distributed way:
-
-1. Rows get one comparable key: a struct of (null-flag, value) pairs plus the
-   tie-breaking columns, all ascending, so "descending, nulls first" orders
-   become plain ascending comparisons.
-2. Split points are taken from a small seeded sample of keys and frozen as
-   literals (a bounded driver round trip). Because the key includes a unique
-   tie-breaker, heavy ties spread over many buckets instead of one.
-3. Each row's bucket is the number of split points not above its key.
-4. Per-bucket counts (or weights) form a table of at most ``max_buckets``
-   rows; a running sum over it gives every bucket's starting offset.
-5. Inside a bucket a window partitioned by bucket numbers the rows; the
-   global position is offset + position within the bucket.
+That is fine for a million rows and wrong for a customer table at cluster
+scale. The operators here compute the exact same positions in a distributed
+way, from Spark's own operators:
+
+1. ``repartitionByRange`` splits the rows into ordered ranges (Spark samples
+   the split points), and ``sortWithinPartitions`` orders each range. The
+   order ends with a unique tie-breaker, so heavy ties in the leading value
+   still spread over many ranges.
+2. Each row records its range (``spark_partition_id``) and its index inside
+   the range (from ``monotonically_increasing_id``), and the result is
+   checkpointed, which fixes ranges and indexes for every later use.
+3. Per-range row counts (or weight sums) form a table of at most
+   ``MAX_BUCKETS`` rows; a running sum over it gives every range's offset.
+4. A row's global position is its range offset plus its index in the range.
 
 Inputs at or below ``single_task_rows`` use the built-in window directly,
 since a bounded input fits one task comfortably.
@@ -29,21 +28,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Inputs up to this many rows are ranked with a plain window in one task.
 SINGLE_TASK_ROWS = 1_000_000
-# Target rows per bucket on the distributed path.
+# Target rows per range on the distributed path.
 ROWS_PER_BUCKET = 1_000_000
-# Upper bound on the number of buckets (and so on the split-point literal).
+# Upper bound on the number of ranges (and so on the broadcast offset table).
 MAX_BUCKETS = 4096
-# Sampled keys per bucket when choosing split points.
-OVERSAMPLE = 40
-SAMPLE_SEED = 17
 
-_KEY = "_rank_key"
 _BUCKET = "_rank_bucket"
-_EPOCH = "1970-01-01 00:00:00"
+_LOCAL = "_rank_local"
 
 
 @dataclass(frozen=True)
@@ -55,40 +49,6 @@ class SortKey:
     nulls_first: bool = False
 
 
-def _value_expr(df: DataFrame, key: SortKey) -> tuple[Column, Column]:
-    """(null flag, ascending comparable value) for one ordering term."""
-    c = F.col(key.column)
-    dtype = df.schema[key.column].dataType
-    if isinstance(dtype, T.DateType):
-        value, zero = F.unix_date(c).cast("long"), F.lit(0).cast("long")
-    elif isinstance(dtype, T.TimestampNTZType):
-        value = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
-        zero = F.lit(0).cast("long")
-    elif isinstance(dtype, T.TimestampType):
-        value, zero = F.unix_micros(c), F.lit(0).cast("long")
-    elif isinstance(dtype, (T.StringType, T.BooleanType)):
-        if key.descending:
-            raise ValueError(f"descending order on {key.column} ({dtype}) is not supported")
-        value, zero = c, F.lit("" if isinstance(dtype, T.StringType) else False).cast(dtype)
-    elif isinstance(dtype, T.NumericType):
-        value, zero = c, F.lit(0).cast(dtype)
-    else:
-        raise ValueError(f"cannot rank on {key.column} of type {dtype}")
-    if key.descending:
-        value = -value
-    first, last = (0, 1) if key.nulls_first else (1, 0)
-    flag = F.when(c.isNull(), F.lit(first)).otherwise(F.lit(last))
-    return flag, F.coalesce(value, zero)
-
-
-def _key_struct(df: DataFrame, keys: Sequence[SortKey]) -> Column:
-    parts = []
-    for i, key in enumerate(keys):
-        flag, value = _value_expr(df, key)
-        parts += [flag.alias(f"f{i}"), value.alias(f"v{i}")]
-    return F.struct(*parts)
-
-
 def _window_order(keys: Sequence[SortKey]) -> list[Column]:
     order = []
     for key in keys:
@@ -100,26 +60,15 @@ def _window_order(keys: Sequence[SortKey]) -> list[Column]:
     return order
 
 
-def _split_points(keyed: DataFrame, total_rows: int, buckets: int) -> list:
-    fraction = min(1.0, OVERSAMPLE * buckets / max(total_rows, 1))
-    sample = keyed.select(_KEY).sample(False, fraction, SAMPLE_SEED).orderBy(_KEY)
-    rows = [r[0] for r in sample.collect()]
-    if not rows:
-        return []
-    points = []
-    for i in range(1, buckets):
-        point = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
-        if not points or point != points[-1]:
-            points.append(point)
-    return points
-
-
-def _literal_array(points: list, key_type: T.StructType) -> Column:
-    structs = [
-        F.struct(*[F.lit(p[f.name]).cast(f.dataType).alias(f.name) for f in key_type.fields])
-        for p in points
-    ]
-    return F.array(*structs)
+def ranged(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
+    """Rows in ``ranges`` ordered ranges with their range number and index inside it, checkpointed."""
+    index_in_range = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return (
+        df.repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({_BUCKET: F.spark_partition_id(), _LOCAL: index_in_range})
+        .checkpoint()
+    )
 
 
 def positions(
@@ -141,46 +90,41 @@ def positions(
     """
     part = list(partition_by)
     n = df.count() if total_rows is None else total_rows
+    order = _window_order(keys)
     if n <= single_task_rows:
-        w = Window.partitionBy(*part).orderBy(*_window_order(keys)) if part else Window.orderBy(
-            *_window_order(keys)
-        )
+        w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
         if weight is None:
             return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
         before = w.rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"))
 
-    keyed = df.withColumn(_KEY, _key_struct(df, keys))
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    key_type = keyed.schema[_KEY].dataType
-    points = _split_points(keyed, n, buckets)
-    if points:
-        splits = _literal_array(points, key_type)
-        bucket = F.size(F.filter(splits, lambda s: s <= F.col(_KEY)))
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn(_BUCKET, bucket)
-
+    ranges = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    rows = ranged(df, [*[F.col(p).asc_nulls_first() for p in part], *order], ranges)
     size = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    per_bucket = keyed.groupBy(*part, _BUCKET).agg(size.cast("long").alias("_rank_size"))
+    per_range = rows.groupBy(*part, _BUCKET).agg(size.cast("long").alias("_rank_size"))
     running = Window.partitionBy(*part).orderBy(_BUCKET) if part else Window.orderBy(_BUCKET)
-    offsets = per_bucket.select(
+    offsets = per_range.select(
         *part,
         _BUCKET,
         F.coalesce(
             F.sum("_rank_size").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_rank_offset"),
     )
-    if not part:
-        # At most MAX_BUCKETS rows, so the broadcast size is bounded.
-        offsets = F.broadcast(offsets)
-    inner = Window.partitionBy(*part, _BUCKET).orderBy(_KEY)
+    if not part and weight is None:
+        # Unpartitioned counts: the index inside the range is the position inside it.
+        # The offset table has at most MAX_BUCKETS rows, so its broadcast is bounded.
+        within = F.col(_LOCAL)
+        return (
+            rows.join(F.broadcast(offsets), _BUCKET, "inner")
+            .select(*df.columns, (F.col("_rank_offset") + within).cast("long").alias(out))
+        )
+    inner = Window.partitionBy(*part, _BUCKET).orderBy(_LOCAL)
     if weight is None:
         within = F.row_number().over(inner) - 1
     else:
         within = F.coalesce(F.sum(weight).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        keyed.withColumn("_rank_within", within)
+        rows.withColumn("_rank_within", within)
         .join(offsets, [*part, _BUCKET], "inner")
         .select(*df.columns, (F.col("_rank_offset") + F.col("_rank_within")).cast("long").alias(out))
     )
