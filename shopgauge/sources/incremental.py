@@ -8,8 +8,9 @@ batch.
 
 Every key therefore belongs to exactly one batch: the first month that needs
 it. Merging a batch by key ("an incoming row replaces the stored row with the
-same key") only ever touches that batch's own rows, so it is written as a new
-attempt folder for the batch and then committed. Readers take, per batch, the
+same key") only ever touches that batch's own rows, so the merge is done once
+while staging, and loading a batch writes its merged rows as a new attempt
+folder and then commits it. Readers take, per batch, the
 newest committed attempt; the union over batches is the stored table.
 Stopping after any batch and running again continues with the first
 uncommitted batch, and replaying a batch writes the same rows again.
@@ -67,15 +68,18 @@ def assign_batches(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def merge_batch(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """One row per key (the largest row, so replays pick the same one); null keys never match."""
+def merge_by_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row per (batch, key): the largest row, so replays pick the same one.
+
+    Rows with a null key part never match another row and all stay.
+    """
     cols = [c for c in rows.columns if c != BATCH]
     null_key = F.lit(False)
     for k in key:
         null_key = null_key | F.col(k).isNull()
     keyed = rows.where(~null_key)
-    merged = keyed.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_row")).select("_row.*")
-    return merged.unionByName(rows.where(null_key).select(*cols))
+    merged = keyed.groupBy(BATCH, *key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_row"))
+    return merged.select(BATCH, "_row.*").unionByName(rows.where(null_key).select(BATCH, *cols))
 
 
 class MonthlyLoad:
@@ -123,7 +127,10 @@ class MonthlyLoad:
             staging = new_snapshot_id()
             assigned = assign_batches(t)
             for name, df in assigned.items():
-                df.write.mode("errorifexists").partitionBy(BATCH).parquet(self.staging_path(staging, name))
+                # Merging by key happens here, once per table: every key lives in one batch.
+                merge_by_key(df, MERGE_KEYS[name]).write.mode("errorifexists").partitionBy(BATCH).parquet(
+                    self.staging_path(staging, name)
+                )
             found = None
             for name in assigned:
                 b = (
@@ -139,11 +146,19 @@ class MonthlyLoad:
         batches = sorted({r[BATCH] for r in rows}, key=lambda b: (b == FINAL_BATCH, b))
         return rows[0]["staging"], batches
 
+    def _schema(self, staging: str, name: str):
+        cache = self.__dict__.setdefault("_schemas", {})
+        if (staging, name) not in cache:
+            staged = self.spark.read.parquet(self.staging_path(staging, name))
+            cache[(staging, name)] = staged.drop(BATCH).schema
+        return cache[(staging, name)]
+
     def _write_table(self, staging: str, name: str, batch: str, attempt: str) -> tuple[str, int]:
-        staged = self.spark.read.parquet(self.staging_path(staging, name))
-        rows = staged.where(F.col(BATCH).cast("string") == F.lit(batch))
+        # Read only this batch's partition folder, with the staged schema.
+        folder = f"{self.staging_path(staging, name)}/{BATCH}={batch}"
+        rows = self.spark.read.schema(self._schema(staging, name)).parquet(folder)
         observed = Observation(f"{name}-{batch}-{attempt}")
-        merged = merge_batch(rows, MERGE_KEYS[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
+        merged = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
         merged.write.mode("errorifexists").parquet(self.attempt_path(name, batch, attempt))
         return name, int(observed.get["rows"])
 
@@ -154,8 +169,11 @@ class MonthlyLoad:
         commit record, with the rows each write observed, is written last.
         """
         attempt = new_snapshot_id()
-        staged_rows = getattr(self, "_staged_rows", None) or {}
-        names = [n for n in LOAD_ORDER if staged_rows.get((n, batch), 1) > 0]
+        if not hasattr(self, "_staged_rows"):
+            self.stage(None)
+        names = [n for n in LOAD_ORDER if self._staged_rows.get((n, batch), 0) > 0]
+        for n in names:
+            self._schema(staging, n)
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
             written = list(pool.map(lambda n: self._write_table(staging, n, batch, attempt), names))
         self.spark.createDataFrame(written, "table string, rows bigint").coalesce(1).write.mode(
