@@ -291,11 +291,16 @@ def check_foreign_keys(stored: Mapping[str, DataFrame]) -> DataFrame:
     """Per declared foreign key: child rows with a non-null key that matches no parent."""
     frames = []
     for name, child, ccol, parent, pcol in FOREIGN_KEYS:
-        keys = stored[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+        # Count child rows per key first, so a key held by a third of the rows
+        # reaches the anti join as one row.
+        keys = (
+            stored[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+            .groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+        )
         parents = stored[parent].select(F.col(pcol).alias("_k"))
         frames.append(
             keys.join(parents, "_k", "left_anti")
-            .agg(F.count(F.lit(1)).alias("orphans"))
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"))
             .select(F.lit(name).alias("constraint"), F.col("orphans").cast("bigint"))
         )
     return _union(frames)

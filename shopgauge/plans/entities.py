@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import round2
 from shopgauge.functions.text import brl_money_text, title_case
 from shopgauge.model import Tables
+from shopgauge.operators.skew import salted_join
 from shopgauge.plans.customers import payment_stats, review_stats, rfm_segment_table
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
@@ -384,9 +385,9 @@ def order_products(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     first = items.groupBy("order_id", "order_item_id").agg(
         F.min(F.struct("product_id", "price", "freight_value", "seller_id")).alias("i")
     )
+    # A very popular product would put all its items on one task; salt it.
     return (
-        first.select("order_id", "order_item_id", "i.*")
-        .join(english_categories(t), "product_id", "left")
+        salted_join(first.select("order_id", "order_item_id", "i.*"), english_categories(t), ["product_id"], "left")
         .select(
             "order_id",
             "order_item_id",
@@ -402,7 +403,8 @@ def order_products(t: Tables, keys: DataFrame | None = None) -> DataFrame:
 def order_sellers(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """The distinct sellers of each order with their city and state (null if unknown)."""
     pairs = _restrict(t.order_items, keys, ["order_id"]).select("order_id", "seller_id").distinct()
-    return pairs.join(t.sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left").select(
+    sellers = t.sellers.select("seller_id", "seller_city", "seller_state")
+    return salted_join(pairs, sellers, ["seller_id"], "left").select(
         "order_id", "seller_id", "seller_city", "seller_state"
     )
 
@@ -450,11 +452,11 @@ def order_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     sellers = t.sellers.select("seller_id", "seller_city", "seller_state")
     pay = payment_summary_by_order(_restrict(t.payments, order_keys, ["order_id"]))
     best = order_best_review(t, order_keys)
+    lines = orders.join(items, "order_id", "left")
+    # Items of a very popular product or seller are spread over several tasks.
+    lines = salted_join(salted_join(lines, products, ["product_id"], "left"), sellers, ["seller_id"], "left")
     return (
-        orders.join(items, "order_id", "left")
-        .join(products, "product_id", "left")
-        .join(sellers, "seller_id", "left")
-        .join(pay, "order_id", "left")
+        lines.join(pay, "order_id", "left")
         .join(best, "order_id", "left")
         .orderBy(F.col("customer_unique_id").asc_nulls_last(), "order_id", F.col("order_item_id").asc_nulls_last())
         .select(

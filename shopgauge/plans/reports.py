@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import INTEGRAL, exact_mean, percent, ratio, round2, share
 from shopgauge.functions.temporal import epoch_seconds_between, month_start
 from shopgauge.model import OrderFilter, Tables
+from shopgauge.operators.skew import salted_join
 from shopgauge.plans.customers import payment_stats, review_stats
 from shopgauge.plans.filters import scoped_orders
 
@@ -231,8 +232,10 @@ def category_performance(t: Tables, f: OrderFilter | None = None, segments: Data
         .agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("items"))
     )
     category = F.coalesce(F.col("product_category_name_english"), F.col("product_category_name"))
+    products = t.products.select("product_id", "product_category_name")
+    # A product in a third of all orders still spreads over many join tasks.
     return (
-        per_order_product.join(t.products.select("product_id", "product_category_name"), "product_id", "inner")
+        salted_join(per_order_product, products, ["product_id"], "inner")
         .join(t.translation, "product_category_name", "left")
         .where(category.isNotNull())
         .groupBy(category.alias("category"))
