@@ -45,13 +45,19 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """``large.join(small, on, how)`` with hot keys of ``large`` split over several tasks."""
+    """``large.join(small, on, how)`` with hot keys of ``large`` split over several tasks.
+
+    ``hot`` may be given as ``hot_keys`` of a cheaper table whose rows per key
+    bound those of ``large`` (for example the item table under a join that
+    keeps one row per item), so the large side is not evaluated twice.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     on = list(on)
     # At most rows(large) / rows_per_task rows: the broadcast is bounded.
-    hot = F.broadcast(hot_keys(large, on, rows_per_task))
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, on, rows_per_task))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted_large = large.join(hot, on, "left").withColumn(
         _SALT, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))

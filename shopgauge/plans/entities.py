@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import round2
 from shopgauge.functions.text import brl_money_text, title_case
 from shopgauge.model import Tables
-from shopgauge.operators.skew import salted_join
+from shopgauge.operators.skew import hot_keys, salted_join
 from shopgauge.plans.customers import payment_stats, review_stats, rfm_segment_table
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
@@ -453,8 +453,12 @@ def order_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     pay = payment_summary_by_order(_restrict(t.payments, order_keys, ["order_id"]))
     best = order_best_review(t, order_keys)
     lines = orders.join(items, "order_id", "left")
-    # Items of a very popular product or seller are spread over several tasks.
-    lines = salted_join(salted_join(lines, products, ["product_id"], "left"), sellers, ["seller_id"], "left")
+    # Items of a very popular product or seller are spread over several tasks;
+    # hot keys are counted on the item rows, which bound the joined rows per key.
+    hot_products = hot_keys(items, ["product_id"])
+    hot_sellers = hot_keys(items, ["seller_id"])
+    lines = salted_join(lines, products, ["product_id"], "left", hot=hot_products)
+    lines = salted_join(lines, sellers, ["seller_id"], "left", hot=hot_sellers)
     return (
         lines.join(pay, "order_id", "left")
         .join(best, "order_id", "left")
