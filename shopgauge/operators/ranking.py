@@ -62,6 +62,10 @@ def _window_order(keys: Sequence[SortKey]) -> list[Column]:
 
 def ranged(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
     """Rows in ``ranges`` ordered ranges with their range number and index inside it, checkpointed."""
+    from shopgauge.session import has_checkpoint_dir
+
+    if not has_checkpoint_dir(df.sparkSession):
+        raise RuntimeError("ranking more than single_task_rows rows needs spark.checkpoint.dir on shared storage")
     index_in_range = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return (
         df.repartitionByRange(ranges, *order)

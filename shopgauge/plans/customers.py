@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import INTEGRAL, exact_sum, ratio, round2
 from shopgauge.model import DELIVERED, SEGMENT_ORDER, Tables
 from shopgauge.operators.ranking import SINGLE_TASK_ROWS, SortKey, ntile
+from shopgauge.session import has_checkpoint_dir
 
 def payment_stats(payments: DataFrame) -> DataFrame:
     """Per order: exact payment sum, non-null value count and payment row count."""
@@ -171,7 +172,9 @@ def rfm_scores(
     # One job materialises the per-person metrics into the checkpoint folder:
     # the size check then reads the stored rows instead of recomputing the
     # joins, and the three rankings share one input with a short lineage.
-    metrics = rfm_metrics(t).checkpoint()
+    metrics = rfm_metrics(t)
+    if has_checkpoint_dir(metrics.sparkSession):
+        metrics = metrics.checkpoint()
     n = metrics.count()
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     person = SortKey("customer_unique_id")

@@ -49,3 +49,17 @@ def test_title_case_like_python(spark):
 def test_money_text(spark):
     df = spark.createDataFrame([(Decimal("1234.50"),), (Decimal("0.00"),)], "m decimal(18,2)")
     assert [r[0] for r in df.select(brl_money_text(F.col("m"))).collect()] == ["R$1,234.50", "R$0.00"]
+
+
+def test_segment_rules_over_all_score_triples(spark):
+    from shopgauge.model import SEGMENT_ORDER
+    from shopgauge.plans.customers import segment_of
+
+    triples = spark.createDataFrame(
+        [(r, f, m) for r in range(1, 6) for f in range(1, 6) for m in range(1, 6)], "r int, f int, m int"
+    )
+    counts = {
+        row[0]: row[1]
+        for row in triples.select(segment_of(F.col("r"), F.col("f"), F.col("m")).alias("s")).groupBy("s").count().collect()
+    }
+    assert [counts[s] for s in SEGMENT_ORDER] == [8, 19, 20, 18, 8, 52]
