@@ -19,7 +19,9 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,23 +45,27 @@ class SnapshotStore:
     def snapshot_path(self, snapshot_id: str, table: str) -> str:
         return f"{self.root}/snapshots/{snapshot_id}/{table}"
 
-    def write(self, tables: Mapping[str, DataFrame]) -> str:
-        """Write the tables in the given order as one snapshot and commit it.
+    def write(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> str:
+        """Write the tables as one snapshot and commit it; returns the snapshot id.
 
-        Returns the snapshot id. Row counts in the commit record come from the
-        written files, so they are the rows actually stored.
+        Tables are written as concurrent Spark jobs (up to ``parallel`` at a
+        time) and their rows are counted while they are written. The commit
+        record, with those counts, is written only after every table is
+        complete.
         """
         snapshot_id = new_snapshot_id()
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self.snapshot_path(snapshot_id, name))
-        counts = None
-        for name in tables:
-            c = self.spark.read.parquet(self.snapshot_path(snapshot_id, name)).agg(
-                F.count(F.lit(1)).cast("bigint").alias("rows")
-            ).select(F.lit(name).alias("table"), "rows")
-            counts = c if counts is None else counts.unionByName(c)
+
+        def write_one(name: str) -> tuple[str, int]:
+            observed = Observation(f"snapshot-{snapshot_id}-{name}")
+            counted = tables[name].observe(observed, F.count(F.lit(1)).alias("rows"))
+            counted.write.mode("errorifexists").parquet(self.snapshot_path(snapshot_id, name))
+            return name, int(observed.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            written = list(pool.map(write_one, list(tables)))
         (
-            counts.coalesce(1)
+            self.spark.createDataFrame(written, "table string, rows bigint")
+            .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.commits_path}/snapshot_id={snapshot_id}")
         )
