@@ -451,3 +451,16 @@ def monthly_incremental_load(spark, root, target: str | None = None, stop_after:
     from shopgauge.sources.incremental import MonthlyLoad
 
     return MonthlyLoad(spark, target or new_run_dir(spark, "monthly-load")).run(_t(spark, root), stop_after)
+
+
+# geography
+def zip_locations(spark, root) -> DataFrame:
+    from shopgauge.plans.geography import zip_locations as run
+
+    return run(_t(spark, root))
+
+
+def delivery_by_distance(spark, root) -> DataFrame:
+    from shopgauge.plans.geography import delivery_by_distance as run
+
+    return run(_t(spark, root))
