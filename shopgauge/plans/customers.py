@@ -258,7 +258,8 @@ def segment_kpis(t: Tables, **ranking) -> DataFrame:
     )
 
 
-def _rule_rank(col):
+def rule_rank(col):
+    """Position of a segment name in rule order (1 = Champions)."""
     return F.array_position(F.array(*[F.lit(s) for s in SEGMENT_ORDER]), col)
 
 
@@ -270,7 +271,7 @@ def segment_performance(t: Tables, segment: str | None = None, **ranking) -> Dat
     kpis = segment_kpis_of(rfm_segment_table(t, **ranking))
     if segment is not None and segment != "All":
         kpis = kpis.where(F.col("customer_segment") == F.lit(segment))
-    return kpis.orderBy(_rule_rank(F.col("customer_segment")), F.col("customer_segment"))
+    return kpis.orderBy(rule_rank(F.col("customer_segment")), F.col("customer_segment"))
 
 
 def top_segment_share(t: Tables, segment: str | None = None, **ranking) -> DataFrame:

@@ -33,7 +33,7 @@ def dashboard_panels(t: Tables, f: OrderFilter | None = None) -> dict[str, DataF
         "executive_kpis": R.executive_kpis(t, f, segments=segments),
         "segment_performance": C.segment_kpis_of(segments)
         .where(F.lit(f.active_segment is None) | (F.col("customer_segment") == F.lit(f.active_segment or "")))
-        .orderBy(C._rule_rank(F.col("customer_segment"))),
+        .orderBy(C.rule_rank(F.col("customer_segment"))),
         "monthly_revenue": R.monthly_revenue(t, f, segments),
         "top_states": R.top_states(t, f, segments=segments),
         "category_performance": R.category_performance(t, f, segments),
@@ -93,7 +93,7 @@ def export_reports(t: Tables, target: str, f: OrderFilter | None = None) -> Data
     spark = t.customers.sparkSession
     segments = C.rfm_segment_table(t)
     reports = {
-        "segments": C.segment_kpis_of(segments).orderBy(C._rule_rank(F.col("customer_segment"))),
+        "segments": C.segment_kpis_of(segments).orderBy(C.rule_rank(F.col("customer_segment"))),
         "months": R.monthly_revenue(t, f, segments),
         "states": R.state_revenue(t, f, segments),
         "categories": R.category_performance(t, f, segments),

@@ -53,12 +53,32 @@ def purchase_date_between(ts_col: str, start=None, end=None):
     return cond
 
 
+# Stored snapshots partition orders by this column (first day of the purchase month).
+PURCHASE_MONTH = "purchase_month"
+
+
+def orders_in_dates(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Orders whose purchase date lies within the inclusive bounds (null times never pass).
+
+    On stored snapshots, orders carry their purchase month as a partition
+    column; the bounds are then also applied to it so whole months are pruned
+    at the scan.
+    """
+    cond = purchase_date_between("order_purchase_timestamp", start, end)
+    if PURCHASE_MONTH in orders.columns:
+        if start is not None:
+            cond = cond & (F.col(PURCHASE_MONTH) >= F.lit(_as_date(start).replace(day=1)))
+        if end is not None:
+            cond = cond & (F.col(PURCHASE_MONTH) <= F.lit(_as_date(end).replace(day=1)))
+    return orders.where(cond)
+
+
 def filter_by_date(t: Tables, start=None, end=None) -> DataFrame:
     """Orders (any status) whose purchase date lies within the inclusive bounds.
 
     Null purchase times never pass, even without bounds.
     """
-    return t.orders.where(purchase_date_between("order_purchase_timestamp", start, end)).select(
+    return orders_in_dates(t.orders, start, end).select(
         "order_id", "order_status", "order_purchase_timestamp"
     )
 
@@ -98,9 +118,8 @@ def filter_by_payment_type(t: Tables, payment_type: str) -> DataFrame:
 def scoped_orders(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """Delivered orders in the filter, with all order columns plus the customer's person and state."""
     f = f or OrderFilter()
-    orders = t.orders.where(
-        (F.col("order_status") == F.lit(DELIVERED))
-        & purchase_date_between("order_purchase_timestamp", f.active_start, f.active_end)
+    orders = orders_in_dates(t.orders, f.active_start, f.active_end).where(
+        F.col("order_status") == F.lit(DELIVERED)
     )
     records = t.customers.select("customer_id", "customer_unique_id", "customer_state")
     if f.active_state is not None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopgauge.model import OrderFilter, Tables
 from shopgauge.operators.skew import hot_keys, salted_join
 from shopgauge.plans.filters import scoped_orders
-from shopgauge.plans.reports import _days
+from shopgauge.plans.reports import delivery_days
 from shopgauge.functions.numeric import INTEGRAL, percent, round2
 from shopgauge.functions.temporal import epoch_seconds_between
 
@@ -111,7 +111,7 @@ def delivery_by_distance(t: Tables, f: OrderFilter | None = None, segments: Data
         .select(
             "distance_band",
             F.col("orders").cast("bigint").alias("delivered_orders"),
-            _days(F.col("seconds"), F.col("timed")).alias("average_delivery_days"),
+            delivery_days(F.col("seconds"), F.col("timed")).alias("average_delivery_days"),
             round2(percent(F.col("late"), F.col("orders"))).alias("late_delivery_rate"),
             F.col("nearest"),
         )

@@ -368,7 +368,8 @@ def _delivery_measures():
     ]
 
 
-def _days(seconds, timed):
+def delivery_days(seconds, timed):
+    """Exact mean delivery days from summed seconds and the number of timed orders."""
     return round2(ratio(seconds, timed.cast(INTEGRAL) * F.lit(86400)))
 
 
@@ -386,7 +387,7 @@ def delivery_kpis(t: Tables, f: OrderFilter | None = None, segments: DataFrame |
     )
     return m.select(
         F.col("orders").cast("bigint").alias("delivered_orders"),
-        F.coalesce(_days(F.col("seconds"), F.col("timed")), _zero()).alias("average_delivery_days"),
+        F.coalesce(delivery_days(F.col("seconds"), F.col("timed")), _zero()).alias("average_delivery_days"),
         F.coalesce(late_rate, _zero()).alias("late_delivery_rate"),
         F.coalesce(on_time, _zero()).alias("on_time_rate"),
     )
@@ -401,7 +402,7 @@ def delivery_by_state(t: Tables, f: OrderFilter | None = None, segments: DataFra
         .select(
             "state",
             F.col("orders").cast("bigint").alias("delivered_orders"),
-            _days(F.col("seconds"), F.col("timed")).alias("average_delivery_days"),
+            delivery_days(F.col("seconds"), F.col("timed")).alias("average_delivery_days"),
             round2(percent(F.col("late"), F.col("rows"))).alias("late_delivery_rate"),
         )
         .orderBy(F.col("average_delivery_days").desc(), F.col("state").asc())

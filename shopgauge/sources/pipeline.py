@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shopgauge.model import CLEANED_RAW_TABLES, CLUSTER_KEYS, RAW_TABLES, STORED_NAMES
 from shopgauge.operators import quality as Q
 from shopgauge.operators.cleaning import drop_duplicate_rows
-from shopgauge.sources.snapshot import SnapshotStore
+from shopgauge.functions.temporal import month_start
+from shopgauge.sources.snapshot import SnapshotStore, TableLayout
 from shopgauge.sources.tables import clean_table, conform_types
 
 # Parents before children, so a relational target could enforce its keys on insert.
@@ -36,6 +37,23 @@ WRITE_ORDER = (
 )
 
 
+def stored_layouts() -> dict[str, TableLayout]:
+    """Orders partitioned by purchase month (date filters prune whole months);
+    every large table clustered on its join key."""
+    return {
+        "orders": TableLayout(
+            derived=(("purchase_month", month_start(F.col("order_purchase_timestamp"))),),
+            partition_by=("purchase_month",),
+            cluster_by=("order_id",),
+        ),
+        "order_items": TableLayout(cluster_by=("order_id",)),
+        "payments": TableLayout(cluster_by=("order_id",)),
+        "reviews": TableLayout(cluster_by=("order_id",)),
+        "customers": TableLayout(cluster_by=("customer_id",)),
+        "products": TableLayout(cluster_by=("product_id",)),
+    }
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when cleaned tables break a declared constraint; nothing was written."""
 
@@ -107,7 +125,7 @@ def snapshot_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str
         raise ConstraintViolation([tuple(r) for r in failures])
     ordered = {name: stored[name] for name in WRITE_ORDER}
     ordered["raw_profile"] = profile
-    snapshot_id = store.write(ordered)
+    snapshot_id = store.write(ordered, layouts=stored_layouts())
     profile.unpersist()
     return store.snapshot_rows(snapshot_id).where(F.col("table") != "raw_profile")
 
@@ -121,7 +139,7 @@ def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], target: str,
     stored = stored_tables(raw, impute=False, **ranking)
     store = SnapshotStore(spark, target)
     ordered = {name: stored[name] for name in WRITE_ORDER if name != "product_category_name_translation"}
-    snapshot_id = store.write(ordered)
+    snapshot_id = store.write(ordered, layouts=stored_layouts())
     return store.snapshot_rows(snapshot_id)
 
 

@@ -18,13 +18,37 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class TableLayout:
+    """How a stored table is laid out: derived partition columns and clustering.
+
+    ``derived`` adds columns (name -> expression) before writing, for example a
+    purchase month to partition on; ``cluster_by`` range-partitions and sorts
+    the rows inside each partition folder, so Parquet min/max statistics let
+    key lookups skip most row groups.
+    """
+
+    derived: tuple[tuple[str, Column], ...] = ()
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+
+    def arrange(self, df: DataFrame) -> DataFrame:
+        for name, expr in self.derived:
+            df = df.withColumn(name, expr)
+        if self.cluster_by:
+            keys = [*self.partition_by, *self.cluster_by]
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return df
+
+
 def new_snapshot_id() -> str:
     """A sortable, unique snapshot id: UTC time to the microsecond plus a random suffix."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -45,7 +69,12 @@ class SnapshotStore:
     def snapshot_path(self, snapshot_id: str, table: str) -> str:
         return f"{self.root}/snapshots/{snapshot_id}/{table}"
 
-    def write(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> str:
+    def write(
+        self,
+        tables: Mapping[str, DataFrame],
+        parallel: int = 4,
+        layouts: Mapping[str, "TableLayout"] | None = None,
+    ) -> str:
         """Write the tables as one snapshot and commit it; returns the snapshot id.
 
         Tables are written as concurrent Spark jobs (up to ``parallel`` at a
@@ -55,10 +84,17 @@ class SnapshotStore:
         """
         snapshot_id = new_snapshot_id()
 
+        layouts = layouts or {}
+
         def write_one(name: str) -> tuple[str, int]:
             observed = Observation(f"snapshot-{snapshot_id}-{name}")
-            counted = tables[name].observe(observed, F.count(F.lit(1)).alias("rows"))
-            counted.write.mode("errorifexists").parquet(self.snapshot_path(snapshot_id, name))
+            layout = layouts.get(name)
+            arranged = layout.arrange(tables[name]) if layout else tables[name]
+            # Observe above any range partitioning, whose sampling job would count rows again.
+            writer = arranged.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            if layout and layout.partition_by:
+                writer = writer.partitionBy(*layout.partition_by)
+            writer.parquet(self.snapshot_path(snapshot_id, name))
             return name, int(observed.get["rows"])
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:

@@ -97,3 +97,19 @@ def test_reports_on_snapshot_equal_reports_on_raw(spark, data_dir, scratch):
     loaded = tables_from_raw(raw)
     for report in (R.executive_kpis, R.category_performance, R.delivery_by_state, C.segment_kpis):
         assert sorted(report(stored).collect()) == sorted(report(loaded).collect()), report.__name__
+
+
+def test_date_filter_prunes_snapshot_months(spark, data_dir, scratch):
+    from shopgauge.model import OrderFilter
+    from shopgauge.sources.snapshot import load_snapshot_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    full_refresh(spark, raw, scratch)
+    replace_lookup(spark, raw["category_translation"], scratch)
+    stored = load_snapshot_tables(spark, scratch)
+    f = OrderFilter(start="2022-01-01", end="2022-06-30")
+    report = R.monthly_revenue(stored, f)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan or "purchase_month#" in plan.split("PartitionFilters")[1]
+    assert sorted(report.collect()) == sorted(R.monthly_revenue(tables_from_raw(raw), f).collect())
+    assert stored.orders.count() == tables_from_raw(raw).orders.count()
