@@ -154,8 +154,16 @@ def load_snapshot_tables(spark: SparkSession, root: str):
     from shopgauge.model import Tables
 
     store = SnapshotStore(spark, root)
+    # One small read of the commit log resolves every table (at most one row per table).
+    current = {r["table"]: r["snapshot_id"] for r in store.current().select("table", "snapshot_id").collect()}
 
     def reader(stored: str):
-        return lambda: store.table(stored).drop("payment_id") if stored == "payments" else store.table(stored)
+        def read() -> DataFrame:
+            if stored not in current:
+                raise KeyError(f"no committed table {stored!r} under {root}")
+            df = spark.read.parquet(store.snapshot_path(current[stored], stored))
+            return df.drop("payment_id") if stored == "payments" else df
+
+        return read
 
     return Tables(**{field: reader(stored) for stored, field in DATASET_FIELDS.items()})
