@@ -464,3 +464,17 @@ def delivery_by_distance(spark, root) -> DataFrame:
     from shopgauge.plans.geography import delivery_by_distance as run
 
     return run(_t(spark, root))
+
+
+def snapshot_dashboard_refresh(spark, root, target: str | None = None) -> DataFrame:
+    """Load the exports into a fresh snapshot, then refresh the dashboard from the snapshot."""
+    from shopgauge.plans.dashboard import dashboard_refresh as refresh
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.pipeline import full_refresh as load, replace_lookup as load_lookup
+    from shopgauge.sources.snapshot import load_snapshot_tables
+
+    store = target or new_run_dir(spark, "snapshot-dashboard")
+    raw = _raw(spark, root)
+    load(spark, raw, store).collect()
+    load_lookup(spark, raw["category_translation"], store).collect()
+    return refresh(load_snapshot_tables(spark, store))

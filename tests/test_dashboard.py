@@ -47,3 +47,12 @@ def test_search_drilldown_sections_match_keyed_calls(spark, t):
     assert out.where(F.col("section") == "order_detail").count() == E.order_detail(t, pairs).count()
     assert out.where(F.col("section") == "profile").count() == E.customer_profile(t, people).count()
     out.unpersist()
+
+
+def test_snapshot_dashboard_equals_raw_dashboard(spark, data_dir, scratch):
+    from shopgauge import jobs
+
+    root = f"{data_dir}/sf0.001"
+    via_snapshot = jobs.snapshot_dashboard_refresh(spark, root, f"{scratch}/store")
+    direct = jobs.dashboard_refresh(spark, root)
+    assert sorted(via_snapshot.collect()) == sorted(direct.collect())
