@@ -339,13 +339,13 @@ def _raw(spark, root):
 
 
 def _deduped(spark, root):
-    from shopgauge.sources.pipeline import deduplicated
+    from shopgauge.sources.loading import deduplicated
 
     return deduplicated(_raw(spark, root))
 
 
 def _stored(spark, root):
-    from shopgauge.sources.pipeline import stored_tables
+    from shopgauge.sources.loading import stored_tables
 
     return stored_tables(_raw(spark, root), impute=False)
 
@@ -419,7 +419,7 @@ def payment_surrogate_key(spark, root) -> DataFrame:
 
 
 def conform_schema(spark, root) -> DataFrame:
-    from shopgauge.sources.pipeline import conform_report
+    from shopgauge.sources.loading import conform_report
 
     return conform_report(_raw(spark, root))
 
@@ -427,21 +427,21 @@ def conform_schema(spark, root) -> DataFrame:
 # loads into stored snapshots
 def snapshot_load(spark, root, target: str | None = None) -> DataFrame:
     from shopgauge.session import new_run_dir
-    from shopgauge.sources.pipeline import snapshot_load as run
+    from shopgauge.sources.loading import snapshot_load as run
 
     return run(spark, _raw(spark, root), target or new_run_dir(spark, "snapshot"))
 
 
 def full_refresh(spark, root, target: str | None = None) -> DataFrame:
     from shopgauge.session import new_run_dir
-    from shopgauge.sources.pipeline import full_refresh as run
+    from shopgauge.sources.loading import full_refresh as run
 
     return run(spark, _raw(spark, root), target or new_run_dir(spark, "store"))
 
 
 def replace_lookup(spark, root, target: str | None = None) -> DataFrame:
     from shopgauge.session import new_run_dir
-    from shopgauge.sources.pipeline import replace_lookup as run
+    from shopgauge.sources.loading import replace_lookup as run
 
     return run(spark, _raw(spark, root)["category_translation"], target or new_run_dir(spark, "lookup"))
 
@@ -470,7 +470,7 @@ def snapshot_dashboard_refresh(spark, root, target: str | None = None) -> DataFr
     """Load the exports into a fresh snapshot, then refresh the dashboard from the snapshot."""
     from shopgauge.plans.dashboard import dashboard_refresh as refresh
     from shopgauge.session import new_run_dir
-    from shopgauge.sources.pipeline import full_refresh as load, replace_lookup as load_lookup
+    from shopgauge.sources.loading import full_refresh as load, replace_lookup as load_lookup
     from shopgauge.sources.snapshot import load_snapshot_tables
 
     store = target or new_run_dir(spark, "snapshot-dashboard")

@@ -4,7 +4,7 @@ import pytest
 
 from shopgauge import jobs
 from shopgauge.operators.quality import measures_long
-from shopgauge.sources.pipeline import deduplicated
+from shopgauge.sources.loading import deduplicated
 from shopgauge.sources.tables import read_raw_tables
 
 

@@ -9,7 +9,7 @@ from shopgauge.plans import customers as C
 from shopgauge.plans import dashboard as D
 from shopgauge.plans import reports as R
 from shopgauge.sources.incremental import MonthlyLoad
-from shopgauge.sources.pipeline import ConstraintViolation, full_refresh, replace_lookup, snapshot_load
+from shopgauge.sources.loading import ConstraintViolation, full_refresh, replace_lookup, snapshot_load
 from shopgauge.sources.snapshot import SnapshotStore
 from shopgauge.sources.tables import read_raw_tables, tables_from_raw
 from tests.fixtures import raw_tables
