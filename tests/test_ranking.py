@@ -74,3 +74,14 @@ def test_distributed_path_has_no_single_partition_window(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in text.split("BroadcastExchange")[0] or "Window" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_rfm_segments_same_on_distributed_path(spark, data_dir):
+    from shopgauge.plans.customers import rfm_segment_table
+    from shopgauge.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    single = rfm_segment_table(t)
+    distributed = rfm_segment_table(t, single_task_rows=10, rows_per_bucket=97)
+    assert single.count() == distributed.count()
+    assert single.exceptAll(distributed).count() == 0
