@@ -478,3 +478,7 @@ def snapshot_dashboard_refresh(spark, root, target: str | None = None) -> DataFr
     load(spark, raw, store).collect()
     load_lookup(spark, raw["category_translation"], store).collect()
     return refresh(load_snapshot_tables(spark, store))
+
+
+def cohort_retention(spark, root) -> DataFrame:
+    return C.cohort_retention(_t(spark, root))

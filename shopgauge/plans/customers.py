@@ -294,3 +294,42 @@ def top_segment_share(t: Tables, segment: str | None = None, **ranking) -> DataF
             F.lit(0.0),
         ).alias("share"),
     )
+
+
+def cohort_retention(t: Tables) -> DataFrame:
+    """Monthly cohorts of people by first delivered purchase, and who buys again later.
+
+    Over delivered orders with a purchase time and a person: a person's cohort
+    is the month of their first purchase; for every later month k (0 = the
+    cohort month) active_customers counts the cohort's people with an order in
+    that month, and retention_rate is 100 x active / cohort size, rounded half
+    up. Person-months are reduced first, so a person with very many orders is
+    one row per month.
+    """
+    orders = t.orders.where(
+        (F.col("order_status") == F.lit(DELIVERED)) & F.col("order_purchase_timestamp").isNotNull()
+    ).select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "month").alias("month"))
+    people = t.customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    active = orders.join(people, "customer_id", "inner").select("customer_unique_id", "month").distinct()
+    cohorts = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    offsets = active.join(cohorts, "customer_unique_id", "inner").select(
+        "cohort_month",
+        (F.months_between(F.col("month"), F.col("cohort_month")).cast("int")).alias("month_offset"),
+    )
+    counts = offsets.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where(F.col("month_offset") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size")
+    )
+    return (
+        counts.join(sizes, "cohort_month", "inner")
+        .select(
+            "cohort_month",
+            "month_offset",
+            F.col("cohort_size").cast("bigint"),
+            F.col("active_customers").cast("bigint"),
+            round2(ratio(F.col("active_customers").cast(INTEGRAL) * F.lit(100), F.col("cohort_size"))).alias(
+                "retention_rate"
+            ),
+        )
+        .orderBy("cohort_month", "month_offset")
+    )
