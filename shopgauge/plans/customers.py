@@ -4,7 +4,7 @@ Two identities matter: orders point to a customer *record* (``customer_id``);
 ``customer_unique_id`` is the *person*, who may own many records. The summary
 groups by record, RFM by person.
 
-The summary reproduces the stored view's payment x review fan-out by default:
+The summary keeps the customer360 view's payment x review fan-out by default:
 an order's payments and reviews are paired, so revenue repeats once per review
 and scores once per payment. Instead of materialising those pairs, each order
 is reduced to exact sums and counts first and the pair multiplicities are

@@ -1,6 +1,6 @@
 """Entity search and set-based drill-down.
 
-The dashboard looks up one id at a time; here every drill-down is a set
+An interactive page looks up one id at a time; here every drill-down is a set
 operation. ``keys`` is an optional DataFrame of ids, applied as a semi join
 (omitting it computes every entity), so a search result can flow into any
 drill-down without collecting anything in between.
