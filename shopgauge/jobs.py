@@ -482,3 +482,7 @@ def snapshot_dashboard_refresh(spark, root, target: str | None = None) -> DataFr
 
 def cohort_retention(spark, root) -> DataFrame:
     return C.cohort_retention(_t(spark, root))
+
+
+def delivery_by_seller(spark, root) -> DataFrame:
+    return R.delivery_by_seller(_t(spark, root))

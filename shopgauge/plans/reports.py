@@ -419,3 +419,27 @@ def delivery_rankings(
     if by == "late":
         return rows.orderBy(F.col("late_delivery_rate").desc(), F.col("state").asc()).limit(n)
     raise ValueError(f"by must be 'speed' or 'late', not {by!r}")
+
+
+def delivery_by_seller(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
+    """Delivery performance per seller over the scoped orders they sold into, slowest first.
+
+    An order with items from several sellers counts once for each of them.
+    The (seller, order) pairs are made distinct before they meet the orders,
+    and the per-seller measures are partial aggregates, so a seller with a
+    large share of the items never lands on one task whole.
+    """
+    delivered = _delivered_rows(t, f, segments).select("order_id", "seconds", "late")
+    pairs = t.order_items.select("seller_id", "order_id").distinct()
+    return (
+        pairs.join(delivered, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(*_delivery_measures())
+        .select(
+            "seller_id",
+            F.col("orders").cast("bigint").alias("delivered_orders"),
+            delivery_days(F.col("seconds"), F.col("timed")).alias("average_delivery_days"),
+            round2(percent(F.col("late"), F.col("rows"))).alias("late_delivery_rate"),
+        )
+        .orderBy(F.col("average_delivery_days").desc(), F.col("seller_id").asc())
+    )
