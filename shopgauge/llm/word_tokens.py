@@ -93,6 +93,11 @@ class WordTokens:
         """The ids of lower-case Latin letters, which the library's first steps pass to its model as they are."""
         return [t.id for t in self._model.tokenize(core if core.isascii() else _byte_letters(core))]
 
+    @property
+    def vocabulary(self) -> int:
+        """How many ids there are."""
+        return self._library.get_vocab_size()
+
     @property
     def dtype(self) -> str:
         """The little-endian type of the packed ids."""
