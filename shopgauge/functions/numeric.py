@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+# A decimal number without non-zero digits after the second place, which the money type can't hold.
+MONEY_TEXT = r"^[+-]?(\d+(\.\d{0,2}0*)?|\.\d{1,2}0*)\z"
 # Type of exact integer sums (counts, scores, seconds) before division.
 INTEGRAL = "decimal(20,0)"
 # Type of exact money sums.
@@ -27,12 +29,12 @@ def money(col: Column) -> Column:
 def to_money(col: Column, name: str = "value") -> Column:
     """Strictly parse money text to decimal(18,2).
 
-    Null stays null; any other text that is not a decimal number fails the job,
+    Null stays null; any other text that is not a decimal number in cents fails the job,
     independent of the session's ANSI setting.
     """
     text = F.trim(col.cast("string"))
     parsed = text.try_cast(MONEY)
-    bad = col.isNotNull() & (parsed.isNull() | ~text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"))
+    bad = col.isNotNull() & (parsed.isNull() | ~text.rlike(MONEY_TEXT))
     return F.when(
         bad, F.raise_error(F.concat(F.lit(f"invalid money text in {name}: "), text))
     ).otherwise(parsed)
@@ -70,9 +72,4 @@ def percent(part: Column, whole: Column) -> Column:
 
 def share(part: Column, whole: Column) -> Column:
     """Unrounded percentage share as a double; 0 when the whole is 0 or null."""
-    return F.coalesce(
-        F.try_divide(part.cast("decimal(38,6)") * F.lit(100), whole.cast("decimal(38,6)")).cast(
-            "double"
-        ),
-        F.lit(0.0),
-    )
+    return F.coalesce(F.try_divide(part.cast("double") * 100, whole.cast("double")), F.lit(0.0))

@@ -400,6 +400,12 @@ def check_columns(spark, root) -> DataFrame:
     return run(_stored(spark, root))
 
 
+def validation_report(spark, root) -> DataFrame:
+    from shopgauge.sources.loading import validation_report as run
+
+    return run(_stored(spark, root))
+
+
 def check_primary_keys(spark, root) -> DataFrame:
     from shopgauge.operators.quality import check_primary_keys as run
 

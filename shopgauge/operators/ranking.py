@@ -12,8 +12,8 @@ way, from Spark's own operators:
 2. Each row records its range (``spark_partition_id``) and its index inside
    the range (from ``monotonically_increasing_id``), and the result is
    checkpointed, which fixes ranges and indexes for every later use.
-3. Per-range row counts (or weight sums) form a table of at most
-   ``MAX_BUCKETS`` rows; a running sum over it gives every range's offset.
+3. Per-range row counts (or weight sums) form a table with one row for each
+   range; a running sum over it gives every range's offset.
 4. A row's global position is its range offset plus its index in the range.
 
 Inputs at or below ``single_task_rows`` use the built-in window directly,
@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 SINGLE_TASK_ROWS = 1_000_000
 # Target rows per range on the distributed path.
 ROWS_PER_BUCKET = 1_000_000
-# Upper bound on the number of ranges (and so on the broadcast offset table).
-MAX_BUCKETS = 4096
 
 _BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
@@ -102,7 +100,7 @@ def positions(
         before = w.rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"))
 
-    ranges = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    ranges = max(1, math.ceil(n / rows_per_bucket))
     rows = ranged(df, [*[F.col(p).asc_nulls_first() for p in part], *order], ranges)
     size = F.count(F.lit(1)) if weight is None else F.sum(weight)
     per_range = rows.groupBy(*part, _BUCKET).agg(size.cast("long").alias("_rank_size"))
@@ -116,10 +114,9 @@ def positions(
     )
     if not part and weight is None:
         # Unpartitioned counts: the index inside the range is the position inside it.
-        # The offset table has at most MAX_BUCKETS rows, so its broadcast is bounded.
         within = F.col(_LOCAL)
         return (
-            rows.join(F.broadcast(offsets), _BUCKET, "inner")
+            rows.join(offsets, _BUCKET, "inner")
             .select(*df.columns, (F.col("_rank_offset") + within).cast("long").alias(out))
         )
     inner = Window.partitionBy(*part, _BUCKET).orderBy(_LOCAL)

@@ -16,6 +16,7 @@ from shopgauge.plans import customers as C
 from shopgauge.plans import entities as E
 from shopgauge.plans import filters as FL
 from shopgauge.plans import reports as R
+from shopgauge.session import has_checkpoint_dir
 from shopgauge.sources.csv_files import read_report_csv, write_report_csv
 
 
@@ -60,8 +61,10 @@ def search_drilldown(t: Tables, term: str, n: int = 50) -> DataFrame:
     profile, history and order_detail; rows are JSON. The matched people and
     orders flow into the drill-downs as semi-join keys, never through the driver.
     """
-    matches = E.entity_search(t, term, n)
-    targets = E.resolve_entity(t, matches)
+    # At most n rows each: stored once, so that no section runs the search again.
+    stored = lambda df: df.checkpoint() if has_checkpoint_dir(df.sparkSession) else df
+    matches = stored(E.entity_search(t, term, n))
+    targets = stored(E.resolve_entity(t, matches))
     people = targets.where(F.col("customer_unique_id").isNotNull()).select("customer_unique_id").distinct()
     pairs = targets.where(F.col("order_id").isNotNull()).select("customer_unique_id", "order_id").distinct()
     profile = E.customer_profile(t, people)

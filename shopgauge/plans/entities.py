@@ -60,7 +60,7 @@ def entity_search(t: Tables, term: str, n: int = 50) -> DataFrame:
     spark = t.customers.sparkSession
     if not cleaned:
         return spark.createDataFrame([], schema)
-    pattern = f"%{cleaned}%"
+    pattern = "%" + cleaned.replace("\\", "\\\\") + "%"
     null = F.lit(None).cast("string")
     records = t.customers.select("customer_id", "customer_unique_id")
     people = records.where(F.col("customer_unique_id").ilike(pattern)).select(

@@ -17,11 +17,18 @@ uncommitted batch, and replaying a batch writes the same rows again.
 
 The batch assignment is computed once for all tables and staged partitioned by
 batch, so each batch reads only its own partition.
+
+A later export is merged the same way: its rows replace stored rows of the same
+key, all others stay, and batches are assigned anew, because a changed purchase
+time can move an order to another month. Only batches whose rows differ from
+what is stored are loaded. An export that was already loaded changes nothing.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,6 +89,22 @@ def merge_by_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return merged.select(BATCH, "_row.*").unionByName(rows.where(null_key).select(BATCH, *cols))
 
 
+def _summary(columns: list[str]) -> list:
+    """A count of rows and a digest of them that doesn't depend on their order."""
+    digest = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(digest, F.lit("0")).alias("digest")]
+
+
+def _export_digest(t: Tables) -> str:
+    """Tells one export from another by the rows of its tables."""
+    parts = None
+    for name in MERGE_KEYS:
+        df = getattr(t, name)
+        part = df.agg(*_summary(df.columns)).select(F.lit(name).alias("table"), "rows", "digest")
+        parts = part if parts is None else parts.unionByName(part)
+    return ";".join(":".join(map(str, r)) for r in sorted(parts.collect()))
+
+
 class MonthlyLoad:
     """Stored tables under ``root`` loaded batch by batch with a commit log."""
 
@@ -99,52 +122,75 @@ class MonthlyLoad:
     def attempt_path(self, table: str, batch: str, attempt: str) -> str:
         return f"{self.root}/tables/{table}/{BATCH}={batch}/attempt={attempt}"
 
-    def committed(self) -> DataFrame:
-        """(batch, attempt, table, rows) of every committed batch attempt."""
-        schema = "table string, rows bigint, batch string, attempt string"
+    def _log(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).json(self.commits_path)
-        except AnalysisException:
+            return self.spark.read.schema(schema).json(path)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
             return self.spark.createDataFrame([], schema)
 
-    def _committed_batches(self) -> set[str]:
-        return {r[0] for r in self.committed().select(BATCH).distinct().collect()}
+    def committed(self) -> DataFrame:
+        """(table, rows, digest, batch, attempt) of every committed batch attempt."""
+        return self._log(self.commits_path, "table string, rows bigint, digest string, batch string, attempt string")
+
+    def _latest_staging(self) -> list:
+        """The rows of the newest staging's marker: what each of its batches holds."""
+        schema = "staging string, export string, table string, batch string, rows bigint, digest string"
+        rows = self._log(f"{self.root}/staged", schema).collect()
+        newest = max((r["staging"] for r in rows), default=None)
+        return [r for r in rows if r["staging"] == newest]
+
+    def _merged(self, t: Tables) -> SimpleNamespace:
+        """The tables of ``t`` and the stored rows that none of theirs replaces."""
+        merged = {}
+        for name, key in MERGE_KEYS.items():
+            rows = getattr(t, name)
+            if self._attempts(name):
+                kept = self.table(name).join(rows.select(*key).distinct(), list(key), "left_anti")
+                rows = rows.unionByName(kept).distinct()
+            merged[name] = rows
+        return SimpleNamespace(**merged)
+
+    def _stage_export(self, t: Tables, export: str) -> None:
+        """Stage every table's rows partitioned by batch, with a marker written last.
+
+        An interrupted staging is redone in a new folder.
+        """
+        staging, held = new_snapshot_id(), None
+        for name, df in assign_batches(self._merged(t)).items():
+            # Merging by key happens here, once per table: every key lives in one batch.
+            path = self.staging_path(staging, name)
+            merge_by_key(df, MERGE_KEYS[name]).write.mode("errorifexists").partitionBy(BATCH).parquet(path)
+            staged = self.spark.read.parquet(path)
+            b = staged.groupBy(F.col(BATCH).cast("string").alias(BATCH)).agg(*_summary(staged.drop(BATCH).columns))
+            b = b.select(F.lit(name).alias("table"), BATCH, "rows", "digest")
+            held = b if held is None else held.unionByName(b)
+        stored = self.current_attempts().where("rows > 0").select("table", BATCH, "rows", "digest")
+        changed = held.exceptAll(stored).union(stored.exceptAll(held)).select(BATCH).distinct()
+        emptied = changed.join(held, BATCH, "left_anti").select(F.lit("orders").alias("table"), BATCH, F.lit(0).alias("rows"), F.lit("0").alias("digest"))
+        loads = held.join(changed, BATCH, "left_semi").select("table", BATCH, "rows", "digest").unionByName(emptied)
+        if loads.isEmpty():
+            loads = self.spark.createDataFrame([(None, None, 0, "0")], "table string, batch string, rows bigint, digest string")
+        marker = loads.select(F.lit(staging).alias("staging"), F.lit(export).alias("export"), "*")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/staged/staging={staging}")
 
     def stage(self, t: Tables) -> tuple[str, list[str]]:
-        """Stage every table's rows partitioned by batch, once per store.
+        """Stage ``t`` unless it is the export staged last.
 
-        Returns the staging id and the batches in load order. The staging is
-        committed by a marker written last; an interrupted staging is redone
-        in a new folder.
+        Returns the staging id and the batches it loads, in load order.
         """
-        marker = f"{self.root}/staged"
-        schema = "staging string, table string, batch string, rows bigint"
-        try:
-            rows = self.spark.read.schema(schema).json(marker).collect()
-        except AnalysisException:
-            rows = []
-        if not rows:
-            staging = new_snapshot_id()
-            assigned = assign_batches(t)
-            for name, df in assigned.items():
-                # Merging by key happens here, once per table: every key lives in one batch.
-                merge_by_key(df, MERGE_KEYS[name]).write.mode("errorifexists").partitionBy(BATCH).parquet(
-                    self.staging_path(staging, name)
-                )
-            found = None
-            for name in assigned:
-                b = (
-                    self.spark.read.parquet(self.staging_path(staging, name))
-                    .groupBy(F.col(BATCH).cast("string").alias(BATCH))
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(staging).alias("staging"), F.lit(name).alias("table"), BATCH, "rows")
-                )
-                found = b if found is None else found.unionByName(b)
-            found.coalesce(1).write.mode("errorifexists").json(f"{marker}/staging={staging}")
-            rows = self.spark.read.schema(schema).json(marker).collect()
-        self._staged_rows = {(r["table"], r[BATCH]): r["rows"] for r in rows}
-        batches = sorted({r[BATCH] for r in rows}, key=lambda b: (b == FINAL_BATCH, b))
-        return rows[0]["staging"], batches
+        export = _export_digest(t)
+        rows = self._latest_staging()
+        if not rows or rows[0]["export"] != export:
+            self._stage_export(t, export)
+        return self._use_latest()
+
+    def _use_latest(self) -> tuple[str, list[str]]:
+        rows = self._latest_staging()
+        self._staged = {(r["table"], r[BATCH]): (r["rows"], r["digest"]) for r in rows if r[BATCH]}
+        batches = sorted({b for _, b in self._staged}, key=lambda b: (b == FINAL_BATCH, b))
+        return (rows[0]["staging"] if rows else ""), batches
 
     def _schema(self, staging: str, name: str):
         cache = self.__dict__.setdefault("_schemas", {})
@@ -169,29 +215,36 @@ class MonthlyLoad:
         commit record, with the rows each write observed, is written last.
         """
         attempt = new_snapshot_id()
-        if not hasattr(self, "_staged_rows"):
-            self.stage(None)
-        names = [n for n in LOAD_ORDER if self._staged_rows.get((n, batch), 0) > 0]
+        names = [n for n in LOAD_ORDER if self._staged.get((n, batch), (0,))[0] > 0]
         for n in names:
             self._schema(staging, n)
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
             written = list(pool.map(lambda n: self._write_table(staging, n, batch, attempt), names))
-        self.spark.createDataFrame(written, "table string, rows bigint").coalesce(1).write.mode(
+        log = [(name, rows, self._staged[name, batch][1]) for name, rows in written] or [("orders", 0, "0")]
+        self.spark.createDataFrame(log, "table string, rows bigint, digest string").coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self.commits_path}/{BATCH}={batch}/attempt={attempt}")
 
-    def run(self, t: Tables, stop_after: int | None = None) -> DataFrame:
-        """Load every uncommitted batch in order (at most ``stop_after`` of them)."""
-        staging, batches = self.stage(t)
-        done = self._committed_batches()
-        loaded = 0
-        for batch in batches:
-            if batch in done:
-                continue
-            if stop_after is not None and loaded >= stop_after:
-                break
+    def _load_staged(self, most: float) -> int:
+        """Load at most ``most`` batches of the newest staging that it hasn't committed yet."""
+        staging, batches = self._use_latest()
+        done = {r[0] for r in self.committed().where(F.col("attempt") > staging).select(BATCH).distinct().collect()}
+        left = [b for b in batches if b not in done]
+        left = left if most == math.inf else left[: int(most)]
+        for batch in left:
             self.load_batch(staging, batch)
-            loaded += 1
+        return len(left)
+
+    def run(self, t: Tables, stop_after: int | None = None) -> DataFrame:
+        """Load an export's batches in order, at most ``stop_after`` of them.
+
+        Batches left over from an earlier export that was stopped come first.
+        """
+        most = math.inf if stop_after is None else stop_after
+        most -= self._load_staged(most)
+        if most > 0:
+            self.stage(t)
+            self._load_staged(most)
         return self.row_counts()
 
     def current_attempts(self) -> DataFrame:
@@ -201,14 +254,15 @@ class MonthlyLoad:
 
     def row_counts(self) -> DataFrame:
         """(table, rows) now stored, summed over the newest committed attempt of every batch."""
-        return self.current_attempts().groupBy("table").agg(F.sum("rows").cast("bigint").alias("rows"))
+        return self.current_attempts().where("rows > 0").groupBy("table").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+    def _attempts(self, name: str) -> list[str]:
+        found = self.current_attempts().where((F.col("table") == F.lit(name)) & (F.col("rows") > 0)).collect()
+        return [self.attempt_path(name, r[BATCH], r["attempt"]) for r in found]
 
     def table(self, name: str) -> DataFrame:
         """The stored table: the union of every batch's newest committed attempt."""
-        attempts = [
-            self.attempt_path(name, r[BATCH], r["attempt"])
-            for r in self.current_attempts().where(F.col("table") == F.lit(name)).collect()
-        ]
+        attempts = self._attempts(name)
         if not attempts:
             raise KeyError(f"no committed batches for {name!r} under {self.root}")
         return self.spark.read.parquet(*attempts)

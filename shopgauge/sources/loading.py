@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgauge.model import CLEANED_RAW_TABLES, CLUSTER_KEYS, RAW_TABLES, STORED_NAMES
+from shopgauge.model import CLEANED_RAW_TABLES, CLUSTER_KEYS, FOREIGN_KEYS, RAW_TABLES, STORED_NAMES
 from shopgauge.operators import quality as Q
 from shopgauge.operators.cleaning import drop_duplicate_rows
 from shopgauge.functions.temporal import month_start
@@ -91,20 +91,18 @@ def stored_tables(raw: Mapping[str, DataFrame], impute: bool = True, **ranking)
 
 
 def validation_report(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """All constraint checks as (check, table_or_constraint, detail, violations) rows."""
-    cols = Q.check_columns(stored).select(
-        F.lit("column").alias("check"), "table", F.concat_ws(":", "column", "rule").alias("detail"),
-        F.col("violations"),
-    )
-    keys = Q.check_primary_keys(stored).select(
-        F.lit("primary_key").alias("check"), "table", "key_columns",
-        (F.col("duplicated_keys") + F.col("null_keys")).alias("violations"),
-    ).withColumnRenamed("key_columns", "detail")
-    fks = Q.check_foreign_keys(stored).select(
-        F.lit("foreign_key").alias("check"), F.col("constraint").alias("table"), F.lit("orphans").alias("detail"),
-        F.col("orphans").alias("violations"),
+    """table, columns, rule and violations of every declared constraint, unbroken ones included."""
+    checks = Q.check_columns(stored).select("table", F.col("column").alias("columns"), "rule", "violations")
+    keys = Q.check_primary_keys(stored)
+    for rule, violations in (("unique_key", "duplicated_keys"), ("key_not_null", "null_keys")):
+        checks = checks.unionByName(
+            keys.select("table", F.col("key_columns").alias("columns"), F.lit(rule).alias("rule"), F.col(violations).alias("violations"))
+        )
+    children = F.create_map(*(F.lit(x) for name, child, column, *_ in FOREIGN_KEYS for x in (name, f"{child}.{column}")))
+    child = F.split(children[F.col("constraint")], r"\.")
+    return checks.unionByName(
+        Q.check_foreign_keys(stored).select(child[0].alias("table"), child[1].alias("columns"), F.col("constraint").alias("rule"), F.col("orphans").alias("violations"))
     )
-    return cols.unionByName(keys).unionByName(fks)
 
 
 def snapshot_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, **ranking) -> DataFrame:

@@ -55,8 +55,20 @@ def raw_schema(name: str) -> T.StructType:
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw export table stored as Parquet under ``root`` with its declared schema."""
-    return spark.read.schema(raw_schema(name)).parquet(raw_table_path(root, name))
+    """Read one raw export table stored as Parquet under ``root``, with its columns' stored types.
+
+    Columns are matched by name. Product measures may have the export's misspelt names or
+    the corrected ones; a declared column that is missing fails the read.
+    """
+    stored = spark.read.parquet(raw_table_path(root, name))
+    columns = []
+    for c in RAW_COLUMNS[name]:
+        corrected = PRODUCT_RENAMES.get(c, c) if name == "products" else c
+        found = next((x for x in (c, corrected) if x in stored.columns), None)
+        if found is None:
+            raise ValueError(f"{name} has no column {c}")
+        columns.append(F.col(found).alias(c))
+    return stored.select(columns)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -9,8 +9,9 @@ grows with the number of distinct rows, so large deployments should run with
 the RocksDB state store provider.
 
 Result tables are kept as a log of complete results, one folder per
-micro-batch epoch; readers take the newest epoch. A replayed epoch writes the
-same rows again, which readers collapse with ``distinct``.
+micro-batch epoch; readers take the newest epoch. A replayed epoch replaces its
+folder. Revenue keeps the streamed payments instead and joins them to the orders
+as they are when it is read, since an order may arrive or be delivered after its payment.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def ingest_order_stream(
     source: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append every distinct raw order row, timestamps parsed, to a stored orders table.
 
@@ -68,7 +69,7 @@ def ingest_order_stream(
 
 def _complete_result_log(aggregated: DataFrame, target: str, checkpoint: str) -> None:
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -84,7 +85,7 @@ def latest_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete result written by a streaming report."""
     log = spark.read.parquet(target)
     newest = log.agg(F.max("epoch").alias("epoch"))
-    return log.join(newest, "epoch", "left_semi").drop("epoch").distinct()
+    return log.join(newest, "epoch", "left_semi").drop("epoch")
 
 
 def stream_monthly_revenue(
@@ -93,13 +94,27 @@ def stream_monthly_revenue(
     t: Tables,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Delivered revenue by purchase month, kept current as payment rows stream in.
 
-    Payments join the cleaned delivered orders that have a customer record
-    (a stream-static join); late payments still count.
+    Distinct payments are appended to ``target``. The result joins all of them to the
+    delivered orders of ``t`` that have a customer record, so late payments count, and so
+    do payments of orders that were delivered later.
     """
+    payments = (
+        _source(spark, payments_source, "order_payments", max_files_per_trigger)
+        .dropDuplicates()
+        .select("order_id", to_money(F.col("payment_value"), "payment_value").alias("payment_value"))
+    )
+    query = (
+        payments.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(target)
+    )
+    _run(query)
     orders = (
         t.orders.where(
             (F.col("order_status") == F.lit(DELIVERED)) & F.col("order_purchase_timestamp").isNotNull()
@@ -107,18 +122,11 @@ def stream_monthly_revenue(
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
         .select("order_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
     )
-    payments = (
-        _source(spark, payments_source, "order_payments", max_files_per_trigger)
-        .dropDuplicates()
-        .select("order_id", to_money(F.col("payment_value"), "payment_value").alias("payment_value"))
-    )
-    revenue = payments.join(orders, "order_id", "inner").groupBy("month").agg(
-        F.sum("payment_value").alias("revenue_sum")
-    )
-    _complete_result_log(revenue, target, checkpoint)
+    paid = spark.read.schema(payments.schema).parquet(target).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     return (
-        latest_result(spark, target)
-        .select("month", round2(F.col("revenue_sum")).alias("revenue"))
+        paid.join(orders, "order_id")
+        .groupBy("month")
+        .agg(round2(F.sum("paid")).alias("revenue"))
         .orderBy("month")
     )
 
@@ -128,7 +136,7 @@ def stream_daily_review_scores(
     reviews_source: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Reviews and mean score per creation day, kept current as reviews stream in.
 

@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.11e}")
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.01"))) if v.as_tuple().exponent >= -2 else str(v)
     if isinstance(v, dt.datetime):
