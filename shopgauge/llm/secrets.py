@@ -98,7 +98,7 @@ def _regularity(token: Column, code: Column) -> Column:
     n, k = F.length(token).cast("double"), code["k"]
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    repeats = total(F.transform(F.split(token, ""), lambda c: n - F.length(F.replace(token, c))))
+    repeats = total(F.transform(F.split(code["symbols"], ""), lambda c: F.pow(n - F.length(F.replace(token, c)), F.lit(2))))
     uniform = (repeats * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
 
     kinds = F.call_function("translate", token, code["symbols"], code["kinds"])
