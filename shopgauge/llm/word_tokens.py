@@ -17,7 +17,7 @@ from functools import lru_cache
 BREAKS = " \t\n\r\v\f"
 
 #: Words kept per Python worker; past this the store starts afresh, which costs time only.
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 500_000
 
 #: Texts are cut, at white space, into slices of about this many bytes, so one long text stays small in memory.
 SLICE_BYTES = 1 << 20
