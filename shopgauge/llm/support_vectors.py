@@ -38,7 +38,7 @@ class Classifier:
         keys = np.append(self.keys, 0)
 
         def probability(grams) -> float:
-            grams = grams[maybe[self._bits(grams)]]
+            grams = grams[maybe[self._bits(grams)]].astype(np.int32)
             at = np.searchsorted(self.keys, grams)
             known = np.unique(at[keys[at] == grams])
             margin = self.slope * (self.weights[known].sum() + self.bias) + self.shift
@@ -103,6 +103,22 @@ def logistic_curve(margins, labels, rounds: int = 50):
     return float(at[0]), float(at[1])
 
 
+def telling_keys(grams: list, labels, least: int, ratio: float):
+    """Keys that ``least`` texts hold and whose log-count ratio is ``ratio`` or more either way, in order."""
+    import numpy as np
+
+    every = np.concatenate(grams)
+    every.sort()
+    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    counts = np.diff(np.append(first, len(every)))
+    keys, counts = every[first[counts >= least]], counts[counts >= least]
+    marked, hits = np.unique(np.concatenate([g for g, label in zip(grams, labels, strict=True) if label]), return_counts=True)
+    at = np.minimum(np.searchsorted(marked, keys), max(0, len(marked) - 1))
+    ones = np.where(marked[at] == keys, hits[at], 0) if len(marked) else np.zeros(len(keys))
+    n = labels.sum()
+    return keys[np.abs(np.log((ones + 1) / (n + 2)) - np.log((counts - ones + 1) / (len(labels) - n + 2))) >= ratio]
+
+
 def train(grams: list, labels, least: int = 3, ratio: float = 0.7, cost: float = 0.05, rounds: int = 40, folds: int = 4, seed: int = 3) -> Classifier:
     """Fits a classifier to arrays of distinct n-gram keys, one for each text.
 
@@ -112,16 +128,17 @@ def train(grams: list, labels, least: int = 3, ratio: float = 0.7, cost: float =
     """
     import numpy as np
 
-    labels, sizes = np.asarray(labels, np.int64), np.array([len(g) for g in grams], np.int64)
+    labels = np.asarray(labels, np.int64)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    every = np.concatenate([np.zeros(0, np.int64), *grams])
-    keys, positions, counts = np.unique(every, return_inverse=True, return_counts=True)
-    if labels.min(initial=1) == labels.max(initial=0) or not len(labels) or len(set(labels.tolist())) < 2:
-        return Classifier(keys[:0], np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    chosen = (counts >= least) & (np.abs(log_count_ratios(positions, ends, labels, len(keys))) >= ratio)
-    kept, place = chosen[positions], np.cumsum(chosen) - 1
-    keys, positions, ends = keys[chosen], place[positions[kept]], np.concatenate([[0], np.cumsum(kept)])[ends]
+    if len(set(labels.tolist())) < 2 or not sum(map(len, grams)):
+        return Classifier(np.zeros(0, np.int64), np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
+    # Most n-grams go first, so that the rest takes little memory.
+    keys = telling_keys(grams, labels, least, ratio)
+    places = [np.searchsorted(keys, g) for g in ([] if not len(keys) else grams)]
+    found = [at[np.append(keys, keys[-1])[at] == g] if len(keys) else at for at, g in zip(places, grams, strict=False)] or [np.zeros(0, np.int64)] * len(grams)
+    found = [np.unique(at[at < len(keys)]) for at in found]
+    positions, ends = np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])])
+    keys = keys.astype(np.int64)
     rows = np.arange(len(labels))
 
     def fitted(on):
@@ -162,10 +179,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: i
 
         of = grams()
         for batch in batches:
-            found = [np.unique(of(t.as_buffer().to_pybytes())) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64())), batch.column("label")], ["doc_id", "grams", "label"])
+            found = [np.unique(of(t.as_buffer().to_pybytes()).astype(np.int32)) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32())), batch.column("label")], ["doc_id", "grams", "label"])
 
-    rows = labelled_sample(docs, labels, label, most).select("doc_id", "text", "label").mapInArrow(keys, "doc_id long, grams array<long>, label int")
+    rows = labelled_sample(docs, labels, label, most).select("doc_id", "text", "label").mapInArrow(keys, "doc_id long, grams array<int>, label int")
     table = rows.toArrow().sort_by("doc_id")
     return train([g.values.to_numpy(zero_copy_only=False) for g in table["grams"]], table["label"].to_numpy(), **how)
 
