@@ -31,7 +31,7 @@ class Domains:
         """The chances of each domain for one text. Without tokens, all are alike."""
         import numpy as np
 
-        total = self.scores[ids].sum(axis=0) * (self.sharpness / math.sqrt(max(1, len(ids))))
+        total = self.scores.take(ids, axis=0).sum(axis=0) * (self.sharpness / math.sqrt(max(1, len(ids))))
         each = np.exp(total - total.max())
         return each / each.sum()
 
