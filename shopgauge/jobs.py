@@ -344,10 +344,10 @@ def _deduped(spark, root):
     return deduplicated(_raw(spark, root))
 
 
-def _stored(spark, root):
+def _stored(spark, root, payment_ids=True):
     from shopgauge.sources.loading import stored_tables
 
-    return stored_tables(_raw(spark, root), impute=False)
+    return stored_tables(_raw(spark, root), impute=False, payment_ids=payment_ids)
 
 
 def table_profile(spark, root) -> DataFrame:
@@ -397,7 +397,7 @@ def cast_money(spark, root) -> DataFrame:
 def check_columns(spark, root) -> DataFrame:
     from shopgauge.operators.quality import check_columns as run
 
-    return run(_stored(spark, root))
+    return run(_stored(spark, root, payment_ids=False))
 
 
 def validation_report(spark, root) -> DataFrame:
@@ -415,7 +415,7 @@ def check_primary_keys(spark, root) -> DataFrame:
 def check_foreign_keys(spark, root) -> DataFrame:
     from shopgauge.operators.quality import check_foreign_keys as run
 
-    return run(_stored(spark, root))
+    return run(_stored(spark, root, payment_ids=False))
 
 
 def payment_surrogate_key(spark, root) -> DataFrame:

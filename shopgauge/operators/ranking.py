@@ -1,9 +1,7 @@
-"""Exact global ranking without funnelling large inputs through one task.
+"""Exact global ranking without funnelling all rows through one task.
 
-Spark's ``Window.orderBy`` with no partition moves every row to one task.
-That is fine for a million rows and wrong for a customer table at cluster
-scale. The operators here compute the exact same positions in a distributed
-way, from Spark's own operators:
+Spark's ``Window.orderBy`` with no partition moves every row to one task. The
+operators here compute the same positions in ordered ranges of bounded size:
 
 1. ``repartitionByRange`` splits the rows into ordered ranges (Spark samples
    the split points), and ``sortWithinPartitions`` orders each range. The
@@ -16,22 +14,19 @@ way, from Spark's own operators:
    range; a running sum over it gives every range's offset.
 4. A row's global position is its range offset plus its index in the range.
 
-Inputs at or below ``single_task_rows`` use the built-in window directly,
-since a bounded input fits one task comfortably.
+Few rows simply make one range. Ranking needs a checkpoint folder.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs up to this many rows are ranked with a plain window in one task.
-SINGLE_TASK_ROWS = 1_000_000
-# Target rows per range on the distributed path.
+# Target rows per range.
 ROWS_PER_BUCKET = 1_000_000
 
 _BUCKET = "_rank_bucket"
@@ -60,10 +55,6 @@ def _window_order(keys: Sequence[SortKey]) -> list[Column]:
 
 def ranged(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
     """Rows in ``ranges`` ordered ranges with their range number and index inside it, checkpointed."""
-    from shopgauge.session import has_checkpoint_dir
-
-    if not has_checkpoint_dir(df.sparkSession):
-        raise RuntimeError("ranking more than single_task_rows rows needs spark.checkpoint.dir on shared storage")
     index_in_range = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return (
         df.repartitionByRange(ranges, *order)
@@ -80,7 +71,6 @@ def positions(
     partition_by: Sequence[str] = (),
     weight: str | None = None,
     total_rows: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the given order.
@@ -92,16 +82,8 @@ def positions(
     """
     part = list(partition_by)
     n = df.count() if total_rows is None else total_rows
-    order = _window_order(keys)
-    if n <= single_task_rows:
-        w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
-        if weight is None:
-            return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"))
-
     ranges = max(1, math.ceil(n / rows_per_bucket))
-    rows = ranged(df, [*[F.col(p).asc_nulls_first() for p in part], *order], ranges)
+    rows = ranged(df, [*[F.col(p).asc_nulls_first() for p in part], *_window_order(keys)], ranges)
     size = F.count(F.lit(1)) if weight is None else F.sum(weight)
     per_range = rows.groupBy(*part, _BUCKET).agg(size.cast("long").alias("_rank_size"))
     running = Window.partitionBy(*part).orderBy(_BUCKET) if part else Window.orderBy(_BUCKET)
@@ -131,33 +113,56 @@ def positions(
     )
 
 
-def tile_of(position: Column, total_rows: int, tiles: int) -> Column:
-    """Bucket number 1..tiles of a 0-based position, the first N mod tiles buckets one larger."""
-    q, r = divmod(total_rows, tiles)
-    big = r * (q + 1)
-    if q == 0:
-        return (position + 1).cast("int")
-    return F.when(position < big, F.floor(position / (q + 1)) + 1).otherwise(
-        F.floor((position - big) / q) + r + 1
-    ).cast("int")
+def _null_place(key: SortKey) -> Column:
+    """Sorts before a key's values: 0 for nulls that come first, 2 for those that come last."""
+    return F.when(F.col(key.column).isNotNull(), 1).otherwise(0 if key.nulls_first else 2)
 
 
-def ntile(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    tiles: int,
-    out: str,
-    total_rows: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+def ntiles(
+    df: DataFrame, orders: Mapping[str, SortKey], unique: str, tiles: int, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Exact SQL ``NTILE(tiles) OVER (ORDER BY keys)``, distributed for large inputs."""
-    n = df.count() if total_rows is None else total_rows
-    if n <= single_task_rows:
-        return df.withColumn(out, F.ntile(tiles).over(Window.orderBy(*_window_order(keys))).cast("int"))
-    ranked = positions(df, keys, "_tile_pos", total_rows=n, single_task_rows=single_task_rows,
-                       rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn(out, tile_of(F.col("_tile_pos"), n, tiles)).drop("_tile_pos")
+    """For each name in ``orders``, add SQL ``NTILE(tiles) OVER (ORDER BY its key, unique)``.
+
+    Only the keys are sorted, all orders in one go. That finds the first row of
+    each tile; every row's tile then follows from comparing it with those few.
+    ``unique`` is a column without nulls or repeated values. ``df`` is read
+    several times and must not change in between.
+    """
+    n, keys = df.count(), list(orders.values())
+    values = [
+        [F.col(k.column) if k is key else F.lit(None).cast(df.schema[k.column].dataType) for k in keys] for key in keys
+    ]
+    entries = [
+        F.struct(
+            F.lit(i).alias("order"),
+            _null_place(key).alias("place"),
+            *[v.alias(f"v{j}") for j, v in enumerate(values[i])],
+            F.col(unique).alias("id"),
+        )
+        for i, key in enumerate(keys)
+    ]
+    order = [SortKey("order"), SortKey("place"), *[SortKey(f"v{j}", k.descending) for j, k in enumerate(keys)], SortKey("id")]
+    ranked = positions(
+        df.select(F.inline(F.array(*entries))), order, total_rows=n * len(keys), rows_per_bucket=rows_per_bucket
+    )
+    # The first n mod tiles tiles hold one row more than the others.
+    firsts = [tile * (n // tiles) + min(tile, n % tiles) for tile in range(1, tiles)]
+    wanted = [i * n + first for i in range(len(keys)) for first in firsts if first < n]
+    # At most tiles - 1 rows for each order.
+    cuts = ranked.where(F.col("position").isin(wanted)).collect()
+
+    def reached(i: int, cut) -> Column:
+        value, limit, place = F.col(keys[i].column), F.lit(cut[f"v{i}"]), _null_place(keys[i])
+        later = value < limit if keys[i].descending else value > limit
+        tied = value.eqNullSafe(limit) & (F.col(unique) >= F.lit(cut["id"]))
+        return (place > cut["place"]) | ((place == cut["place"]) & (F.coalesce(later, F.lit(False)) | tied))
+
+    return df.withColumns(
+        {
+            name: sum((reached(i, cut).cast("int") for cut in cuts if cut["order"] == i), F.lit(1))
+            for i, name in enumerate(orders)
+        }
+    )
 
 
 def sequential_ids(
@@ -165,10 +170,8 @@ def sequential_ids(
     keys: Sequence[SortKey],
     out: str,
     total_rows: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Gapless ids 1..n in the given order, distributed for large inputs."""
-    ranked = positions(df, keys, "_seq_pos", total_rows=total_rows, single_task_rows=single_task_rows,
-                       rows_per_bucket=rows_per_bucket)
+    """Gapless ids 1..n in the given order."""
+    ranked = positions(df, keys, "_seq_pos", total_rows=total_rows, rows_per_bucket=rows_per_bucket)
     return ranked.withColumn(out, (F.col("_seq_pos") + 1).cast("long")).drop("_seq_pos")

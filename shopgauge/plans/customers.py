@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.functions.numeric import INTEGRAL, exact_sum, ratio, round2
 from shopgauge.model import DELIVERED, SEGMENT_ORDER, Tables
-from shopgauge.operators.ranking import SINGLE_TASK_ROWS, SortKey, ntile
-from shopgauge.session import has_checkpoint_dir
+from shopgauge.operators.ranking import ROWS_PER_BUCKET, SortKey, ntiles
 
 def payment_stats(payments: DataFrame) -> DataFrame:
     """Per order: exact payment sum, non-null value count and payment row count."""
@@ -154,12 +153,7 @@ def rfm_metrics(t: Tables) -> DataFrame:
     )
 
 
-def rfm_scores(
-    t: Tables,
-    recent_is_high: bool = False,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows_per_bucket: int | None = None,
-) -> DataFrame:
+def rfm_scores(t: Tables, recent_is_high: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """rfm_metrics plus recency, frequency and monetary quintile scores (1-5).
 
     Quintiles follow SQL NTILE(5): people are numbered in order with ties
@@ -169,32 +163,13 @@ def rfm_scores(
     stay comparable over time);
     ``recent_is_high=True`` orders ascending with nulls last instead.
     """
-    # One job materialises the per-person metrics into the checkpoint folder:
-    # the size check then reads the stored rows instead of recomputing the
-    # joins, and the three rankings share one input with a short lineage.
-    metrics = rfm_metrics(t)
-    if has_checkpoint_dir(metrics.sparkSession):
-        metrics = metrics.checkpoint()
-    n = metrics.count()
-    extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    person = SortKey("customer_unique_id")
-    recency = (
-        SortKey("last_purchase_date", descending=False, nulls_first=False)
-        if recent_is_high
-        else SortKey("last_purchase_date", descending=True, nulls_first=True)
-    )
-    scored = ntile(metrics, [recency, person], 5, "recency_score", n, single_task_rows, **extra)
-    scored = ntile(scored, [SortKey("frequency"), person], 5, "frequency_score", n, single_task_rows, **extra)
-    scored = ntile(scored, [SortKey("monetary"), person], 5, "monetary_score", n, single_task_rows, **extra)
-    return scored.select(
-        "customer_unique_id",
-        "last_purchase_date",
-        "frequency",
-        "monetary",
-        "recency_score",
-        "frequency_score",
-        "monetary_score",
-    )
+    orders = {
+        "recency_score": SortKey("last_purchase_date", descending=not recent_is_high, nulls_first=not recent_is_high),
+        "frequency_score": SortKey("frequency"),
+        "monetary_score": SortKey("monetary"),
+    }
+    # Stored once, because the ranking reads the metrics several times.
+    return ntiles(rfm_metrics(t).checkpoint(), orders, "customer_unique_id", 5, rows_per_bucket)
 
 
 def segment_of(r, f, m):

@@ -8,6 +8,8 @@ running one query per panel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from shopgauge.plans import customers as C
 from shopgauge.plans import entities as E
 from shopgauge.plans import filters as FL
 from shopgauge.plans import reports as R
-from shopgauge.session import has_checkpoint_dir
 from shopgauge.sources.csv_files import read_report_csv, write_report_csv
 
 
@@ -57,35 +58,39 @@ def dashboard_refresh(t: Tables, f: OrderFilter | None = None) -> DataFrame:
 def search_drilldown(t: Tables, term: str, n: int = 50) -> DataFrame:
     """Search, resolve each match to its default person and order, and build their views.
 
-    Returns (section, customer_unique_id, order_id, row) with sections match,
-    profile, history and order_detail; rows are JSON. The matched people and
-    orders flow into the drill-downs as semi-join keys, never through the driver.
+    Returns (section, customer_unique_id, order_id, row); rows are JSON. Beside
+    the matches, sections cover each person (profile, history), each order
+    (header, products, sellers, timeline, detail) and each matched seller
+    (profile, orders). The matched ids flow into the drill-downs as semi-join
+    keys, never through the driver.
     """
     # At most n rows each: stored once, so that no section runs the search again.
-    stored = lambda df: df.checkpoint() if has_checkpoint_dir(df.sparkSession) else df
-    matches = stored(E.entity_search(t, term, n))
-    targets = stored(E.resolve_entity(t, matches))
+    matches = E.entity_search(t, term, n).checkpoint()
+    targets = E.resolve_entity(t, matches).checkpoint()
+    sellers = matches.where(F.col("matched_type") == "Seller").select("seller_id")
     people = targets.where(F.col("customer_unique_id").isNotNull()).select("customer_unique_id").distinct()
     pairs = targets.where(F.col("order_id").isNotNull()).select("customer_unique_id", "order_id").distinct()
     profile = E.customer_profile(t, people)
     history = E.order_history(t, people)
     detail = E.order_detail(t, pairs)
 
-    def section(name, df, order_col=None):
-        order = F.col(order_col) if order_col else F.lit(None).cast("string")
-        return df.select(
-            F.lit(name).alias("section"),
-            F.col("customer_unique_id"),
-            order.alias("order_id"),
-            F.to_json(F.struct(*df.columns)).alias("row"),
-        )
-
-    return (
-        section("match", targets, "order_id")
-        .unionByName(section("profile", profile))
-        .unionByName(section("history", history, "order_id"))
-        .unionByName(section("order_detail", detail, "order_id"))
-    )
+    def section(name, df):
+        ids = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in ("customer_unique_id", "order_id")]
+        return df.select(F.lit(name).alias("section"), *ids, F.to_json(F.struct(*df.columns)).alias("row"))
+
+    sections = {
+        "match": targets,
+        "profile": profile,
+        "history": history,
+        "order_header": E.order_header(t, pairs),
+        "order_products": E.order_products(t, pairs),
+        "order_sellers": E.order_sellers(t, pairs),
+        "order_timeline": E.order_timeline(t, pairs),
+        "order_detail": detail,
+        "seller_profile": E.seller_profile(t, sellers),
+        "seller_orders": E.seller_orders(t, sellers),
+    }
+    return reduce(DataFrame.unionByName, [section(name, df) for name, df in sections.items()])
 
 
 def export_reports(t: Tables, target: str, f: OrderFilter | None = None) -> DataFrame:

@@ -146,17 +146,22 @@ def seller_profile(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     items = _restrict(t.order_items, keys, ["seller_id"]).select(
         "seller_id", "order_id", "product_id", _item_value(t.order_items).alias("value")
     )
+    # Items shrink to one row for each order and product of a seller before values are counted.
+    products = (
+        items.select("seller_id", "product_id").distinct().groupBy("seller_id").agg(F.count("product_id").alias("unique_products"))
+    )
     sales = (
-        items.join(t.orders.select("order_id", "customer_id"), "order_id", "left")
+        items.groupBy("seller_id", "order_id")
+        .agg(F.sum("value").alias("value"))
+        .join(t.orders.select("order_id", "customer_id"), "order_id", "left")
         .groupBy("seller_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("product_id").alias("unique_products"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.sum("value").alias("gmv"),
         )
     )
-    return sellers.join(sales, "seller_id", "left").select(
+    return sellers.join(sales, "seller_id", "left").join(products, "seller_id", "left").select(
         "seller_id",
         "seller_zip_code_prefix",
         "seller_city",
@@ -354,8 +359,8 @@ def order_best_review(t: Tables, keys: DataFrame | None = None) -> DataFrame:
 def order_header(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per order: purchase date, title-case status, payment total (or 0) and item count."""
     orders = _restrict(t.orders, keys, ["order_id"])
-    pay = payment_stats(t.payments).select("order_id", "pay_sum")
-    items = t.order_items.groupBy("order_id").agg(F.count_distinct("order_item_id").alias("item_count"))
+    pay = payment_stats(_restrict(t.payments, keys, ["order_id"])).select("order_id", "pay_sum")
+    items = _restrict(t.order_items, keys, ["order_id"]).groupBy("order_id").agg(F.count_distinct("order_item_id").alias("item_count"))
     return (
         orders.join(pay, "order_id", "left")
         .join(items, "order_id", "left")
@@ -386,8 +391,9 @@ def order_products(t: Tables, keys: DataFrame | None = None) -> DataFrame:
         F.min(F.struct("product_id", "price", "freight_value", "seller_id")).alias("i")
     )
     # A very popular product would put all its items on one task; salt it.
+    hot = hot_keys(items, ["product_id"])
     return (
-        salted_join(first.select("order_id", "order_item_id", "i.*"), english_categories(t), ["product_id"], "left")
+        salted_join(first.select("order_id", "order_item_id", "i.*"), english_categories(t), ["product_id"], "left", hot=hot)
         .select(
             "order_id",
             "order_item_id",
@@ -402,9 +408,9 @@ def order_products(t: Tables, keys: DataFrame | None = None) -> DataFrame:
 
 def order_sellers(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """The distinct sellers of each order with their city and state (null if unknown)."""
-    pairs = _restrict(t.order_items, keys, ["order_id"]).select("order_id", "seller_id").distinct()
+    items = _restrict(t.order_items, keys, ["order_id"]).select("order_id", "seller_id")
     sellers = t.sellers.select("seller_id", "seller_city", "seller_state")
-    return salted_join(pairs, sellers, ["seller_id"], "left").select(
+    return salted_join(items.distinct(), sellers, ["seller_id"], "left", hot=hot_keys(items, ["seller_id"])).select(
         "order_id", "seller_id", "seller_city", "seller_state"
     )
 

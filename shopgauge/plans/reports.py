@@ -12,13 +12,15 @@ order_id. Means and rates are exact decimal quotients rounded half up once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.functions.numeric import INTEGRAL, exact_mean, percent, ratio, round2, share
 from shopgauge.functions.temporal import epoch_seconds_between, month_start
 from shopgauge.model import OrderFilter, Tables
-from shopgauge.operators.skew import salted_join
+from shopgauge.operators.skew import hot_keys, salted_join
 from shopgauge.plans.customers import payment_stats, review_stats
 from shopgauge.plans.filters import scoped_orders
 
@@ -31,56 +33,25 @@ def _zero():
 
 
 def global_kpis(t: Tables, approx_rsd: float | None = None) -> DataFrame:
-    """Whole-business totals as independent aggregates, computed in one pass.
+    """Whole-business totals, each from its own table.
 
-    The four inputs are stacked into one narrow tagged frame and aggregated
-    once, which avoids joining one-row results together. With ``approx_rsd``
-    the two distinct counts use HyperLogLog++ sketches of that relative error.
+    Every table is reduced to one row first; the four rows are then stacked and
+    combined. With ``approx_rsd`` the two distinct counts use HyperLogLog++
+    sketches of that relative error.
     """
-    s = "string"
-    stacked = (
-        t.payments.select(
-            F.col("payment_value").alias("pv"),
-            F.lit(None).cast(s).alias("oid"),
-            F.lit(None).cast(s).alias("uid"),
-            F.lit(None).cast("int").alias("score"),
-        )
-        .unionByName(
-            t.orders.select(
-                F.lit(None).cast("decimal(18,2)").alias("pv"),
-                F.col("order_id").alias("oid"),
-                F.lit(None).cast(s).alias("uid"),
-                F.lit(None).cast("int").alias("score"),
-            )
-        )
-        .unionByName(
-            t.customers.select(
-                F.lit(None).cast("decimal(18,2)").alias("pv"),
-                F.lit(None).cast(s).alias("oid"),
-                F.col("customer_unique_id").alias("uid"),
-                F.lit(None).cast("int").alias("score"),
-            )
-        )
-        .unionByName(
-            t.reviews.select(
-                F.lit(None).cast("decimal(18,2)").alias("pv"),
-                F.lit(None).cast(s).alias("oid"),
-                F.lit(None).cast(s).alias("uid"),
-                F.col("review_score").alias("score"),
-            )
-        )
-    )
     if approx_rsd is None:
         distinct = F.count_distinct
     else:
         def distinct(c):
             return F.approx_count_distinct(c, approx_rsd)
-    totals = stacked.agg(
-        F.sum("pv").alias("revenue"),
-        distinct("oid").alias("orders"),
-        distinct("uid").alias("people"),
-        exact_mean(F.col("score"), integral=True).alias("average_rating"),
-    )
+    parts = [
+        t.payments.agg(F.sum("payment_value").alias("revenue")),
+        t.orders.agg(distinct("order_id").alias("orders")),
+        t.customers.agg(distinct("customer_unique_id").alias("people")),
+        t.reviews.agg(exact_mean(F.col("review_score"), integral=True).alias("average_rating")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    totals = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     return totals.select(
         round2(F.col("revenue")).alias("total_revenue"),
         F.col("orders").cast("bigint").alias("total_orders"),
@@ -235,7 +206,7 @@ def category_performance(t: Tables, f: OrderFilter | None = None, segments: Data
     products = t.products.select("product_id", "product_category_name")
     # A product in a third of all orders still spreads over many join tasks.
     return (
-        salted_join(per_order_product, products, ["product_id"], "inner")
+        salted_join(per_order_product, products, ["product_id"], "inner", hot=hot_keys(t.order_items, ["product_id"]))
         .join(t.translation, "product_category_name", "left")
         .where(category.isNotNull())
         .groupBy(category.alias("category"))

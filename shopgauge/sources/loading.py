@@ -68,11 +68,14 @@ def deduplicated(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: drop_duplicate_rows(raw[name], CLUSTER_KEYS.get(name)) for name in CLEANED_RAW_TABLES}
 
 
-def stored_tables(raw: Mapping[str, DataFrame], impute: bool = True, **ranking) -> dict[str, DataFrame]:
+def stored_tables(
+    raw: Mapping[str, DataFrame], impute: bool = True, payment_ids: bool = True, **ranking
+) -> dict[str, DataFrame]:
     """The nine tables as the snapshot stores them, keyed by stored name.
 
-    ``impute`` fills null product measures with each column's exact median.
-    Payments get their generated payment_id.
+    ``impute`` fills null product measures with each column's exact median;
+    ``payment_ids`` gives payments their generated payment_id. Both rank rows,
+    so leave out what isn't needed.
     """
     out: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
@@ -86,7 +89,8 @@ def stored_tables(raw: Mapping[str, DataFrame], impute: bool = True, **ranking)
     if impute:
         medians = Q.median_report(out["products"], **ranking).select("column", "median").collect()
         out["products"] = Q.impute_medians(out["products"], {r["column"]: r["median"] for r in medians})
-    out["payments"] = Q.add_payment_ids(out["payments"], **ranking)
+    if payment_ids:
+        out["payments"] = Q.add_payment_ids(out["payments"], **ranking)
     return out
 
 
@@ -116,7 +120,8 @@ def snapshot_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str
     profile = Q.table_profile(raw)
     profile.cache()
     profile.count()
-    stored = stored_tables(raw, **ranking)
+    # Stored once, so that the rows written are the very rows checked.
+    stored = {name: df.checkpoint() for name, df in stored_tables(raw, **ranking).items()}
     failures = validation_report(stored).where(F.col("violations") > 0).collect()
     if failures:
         profile.unpersist()

@@ -1,4 +1,4 @@
-"""The distributed ranking equals Spark's single-task window functions."""
+"""The ranking in ranges equals Spark's own window functions."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopgauge.operators.ranking import SortKey, ntile, positions, sequential_ids, tile_of
+from shopgauge.operators.ranking import SortKey, ntiles, positions, sequential_ids
 
 
 def _people(spark, n, seed=3, null_share=0.1):
@@ -20,68 +20,53 @@ def _people(spark, n, seed=3, null_share=0.1):
 
 @pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 7, 60, 997])
 @pytest.mark.parametrize("descending,nulls_first", [(False, False), (True, True), (True, False)])
-def test_ntile_matches_builtin(spark, n, descending, nulls_first):
+def test_ntiles_match_builtin(spark, n, descending, nulls_first):
     df = _people(spark, n).repartition(7)
-    keys = [SortKey("v", descending=descending, nulls_first=nulls_first), SortKey("pid")]
     col = F.col("v")
     order = (col.desc_nulls_first() if nulls_first else col.desc_nulls_last()) if descending else (
         col.asc_nulls_first() if nulls_first else col.asc_nulls_last())
-    want = df.withColumn("t", F.ntile(5).over(Window.orderBy(order, F.col("pid")))).collect()
-    got = ntile(df, keys, 5, "t", single_task_rows=2, rows_per_bucket=50).collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
-
-
-def test_bucket_sizes_differ_by_at_most_one(spark):
-    df = _people(spark, 1234)
-    got = ntile(df, [SortKey("v"), SortKey("pid")], 5, "t", single_task_rows=10, rows_per_bucket=100)
-    sizes = [r["count"] for r in got.groupBy("t").count().collect()]
-    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1 and sum(sizes) == 1234
-
-
-def test_tile_formula_for_every_small_n():
-    for n in range(1, 61):
-        q, r = divmod(n, 5)
-        expected = []
-        for b in range(5):
-            expected += [b + 1] * (q + 1 if b < r else q)
-        # evaluate the expression on plain integers through Spark-free arithmetic
-        for i in range(n):
-            big = r * (q + 1)
-            tile = (i // (q + 1) + 1) if i < big else ((i - big) // q + r + 1) if q else i + 1
-            assert tile == expected[i]
-    assert tile_of is not None
+    want = df.withColumns({
+        "t": F.ntile(5).over(Window.orderBy(order, F.col("pid"))),
+        "u": F.ntile(5).over(Window.orderBy("w", "pid")),
+    }).collect()
+    orders = {"t": SortKey("v", descending=descending, nulls_first=nulls_first), "u": SortKey("w")}
+    got = ntiles(df, orders, "pid", 5, rows_per_bucket=50).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
 def test_sequential_ids_are_gapless_and_ordered(spark):
     df = _people(spark, 500)
-    got = sequential_ids(df, [SortKey("v"), SortKey("pid")], "id", single_task_rows=5, rows_per_bucket=40)
     want = df.withColumn("id", F.row_number().over(Window.orderBy(F.col("v").asc_nulls_last(), "pid")))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for extra in ({}, {"rows_per_bucket": 40}):
+        got = sequential_ids(df, [SortKey("v"), SortKey("pid")], "id", **extra)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
 def test_weighted_positions_partitioned(spark):
     df = _people(spark, 300).withColumn("g", F.col("w") % 3)
-    got = positions(df, [SortKey("w"), SortKey("pid")], "pos", partition_by=["g"], weight="w",
-                    single_task_rows=5, rows_per_bucket=30)
     w = Window.partitionBy("g").orderBy("w", "pid").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("pos", F.coalesce(F.sum("w").over(w), F.lit(0)).cast("long"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for extra in ({}, {"rows_per_bucket": 30}):
+        got = positions(df, [SortKey("w"), SortKey("pid")], "pos", partition_by=["g"], weight="w", **extra)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
-def test_distributed_path_has_no_single_partition_window(spark):
+def test_tiles_need_no_shuffle_of_whole_rows(spark):
     df = _people(spark, 200)
-    plan = ntile(df, [SortKey("v"), SortKey("pid")], 5, "t", single_task_rows=10, rows_per_bucket=20)
+    plan = ntiles(df, {"t": SortKey("v")}, "pid", 5, rows_per_bucket=20)
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in text.split("BroadcastExchange")[0] or "Window" in text
-    assert "PythonUDF" not in text and "BatchEvalPython" not in text
+    assert not any(step in text for step in ("Exchange", "Window", "Sort", "Python"))
 
 
-def test_rfm_segments_same_on_distributed_path(spark, data_dir):
-    from shopgauge.plans.customers import rfm_segment_table
+@pytest.mark.parametrize("recent_is_high", [False, True])
+def test_rfm_scores_match_builtin(spark, data_dir, recent_is_high):
+    from shopgauge.plans.customers import rfm_metrics, rfm_scores
     from shopgauge.sources.tables import load_tables
 
     t = load_tables(spark, f"{data_dir}/sf0.01")
-    single = rfm_segment_table(t)
-    distributed = rfm_segment_table(t, single_task_rows=10, rows_per_bucket=97)
-    assert single.count() == distributed.count()
-    assert single.exceptAll(distributed).count() == 0
+    recency = F.col("last_purchase_date")
+    recency = recency.asc_nulls_last() if recent_is_high else recency.desc_nulls_first()
+    orders = {"recency_score": recency, "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary").asc_nulls_last()}
+    want = rfm_metrics(t).withColumns({name: F.ntile(5).over(Window.orderBy(key, "customer_unique_id")) for name, key in orders.items()})
+    got = rfm_scores(t, recent_is_high, rows_per_bucket=997)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
