@@ -30,11 +30,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     return builder.getOrCreate()
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a folder for ``DataFrame.checkpoint``."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
