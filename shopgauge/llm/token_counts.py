@@ -1,7 +1,8 @@
 """Token counts of documents, with a stored count for every content seen before.
 
 The cache is a Parquet folder of (tokenizer, content, n_tokens): the digest of the
-tokenizer's file, the digest of a text with its white space evened out, and the count.
+tokenizer's file with the number of this way of counting, the digest of a text with its
+white space evened out, and the count.
 A run encodes each distinct text that the cache lacks once and appends it.
 """
 
@@ -18,6 +19,9 @@ from shopgauge.llm.word_tokens import file_digest, word_tokens
 #: White space that another amount or kind of it could replace without a change of the tokens.
 GAPS = r"[ \t\n\x0B\f\r]{2,}|[\t\n\x0B\f\r]"
 
+#: Part of the stored tokenizer version. A new number is due when a fix changes counts, so that none of the old ones is used.
+COUNTING = 2
+
 
 def even_spaces(text):
     """The text with each run of ASCII white space as one space, and none at its ends."""
@@ -43,7 +47,7 @@ def count_tokens(docs: DataFrame, path: str, cache: str, limit: int = 2048) -> D
     same place on every machine. ``cache`` is a folder on shared storage; one job at a time
     may append to it, while any number may read.
     """
-    spark, version = docs.sparkSession, file_digest(path)
+    spark, version = docs.sparkSession, f"{file_digest(path)}-{COUNTING}"
     texts = docs.select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), even_spaces(F.col("text")).alias("even")
     ).withColumn("content", F.unhex(F.sha2("even", 256)))

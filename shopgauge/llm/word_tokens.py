@@ -25,6 +25,9 @@ SLICE_BYTES = 1 << 20
 #: Lower-case Latin letters of composed form, and the mark that may follow them.
 _PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u017e]+)([.,]?)")
 
+#: White space that words may hold, as bytes.split() doesn't cut there.
+_INNER_SPACE = re.compile(r"[^\S ]")
+
 _NEXT_BREAK = re.compile(rb"[ \t\n\r\v\f]")
 
 
@@ -106,11 +109,13 @@ class WordTokens:
     def _learn(self, words: list[bytes]) -> None:
         """Adds the ids of new words. Those of plain letters, with one comma or full stop at the
         end or none, go straight to the model in lower case; the library takes all others."""
-        texts = b" ".join(words).decode()
-        lower = self._normal.normalize_str(texts).split(" ")
-        if len(lower) != len(words):  # a word holds another kind of space
-            lower = [self._normal.normalize_str(w.decode()) for w in words]
-        pack, known, others = self._pack, self._words, []
+        texts, others = b" ".join(words).decode(), []
+        if _INNER_SPACE.search(texts):  # the normaliser could add or remove words there
+            others = [w for w in words if _INNER_SPACE.search(w.decode())]
+            words = list(set(words).difference(others))
+            texts = b" ".join(words).decode()
+        lower = self._normal.normalize_str(texts).split(" ") if words else []
+        pack, known = self._pack, self._words
         for word, low in zip(words, lower, strict=True):
             if not (m := _PLAIN.fullmatch(low)):
                 others.append(word)

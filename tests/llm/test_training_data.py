@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shopgauge.llm import bit_sliced, byte_bpe, jaccard_join, mixing, multi_index, quality, queries, secrets, token_counts, token_records, toxicity
 from shopgauge.llm.components import connected_components
-from shopgauge.llm.word_tokens import tokenizer_file
+from shopgauge.llm.word_tokens import WordTokens, tokenizer_file
 
 TEXTS = [None, "", " \n ", "a", "Hello, World!  It's 2 o'clock. 　ok", "élève ÜBER groß 漢字かな 🙂 é", "x" * 70_000, "ab " * 30_000, "<|endoftext|> a<|startoftext|>b", "same text", "same text", "a\x1cb\x85c \t\r\nd"]
 WORDS = tokenizer_file("word_bpe_49k.json")
@@ -46,6 +46,17 @@ def token_counts_key(text):
     return re.sub(r"[ \t\n\x0b\f\r]+", " ", text or "").strip(" ")
 
 
+def test_other_white_space_leaves_neighbours_their_ids():
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_file(WORDS), WordTokens(WORDS)
+    words = ["mot\u00a0clé", "Alpha", "beta,", "\u00a0", "gamma", "\u2003\u3000", "a\u2028b\u0085c", "delta."]
+    encoder._learn([w.encode() for w in words])  # in this order, whatever a set would give
+    for word in [*words, " ".join(words)]:
+        ids = np.frombuffer(encoder.packed(word.encode()), encoder.dtype).tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_damaged_record_is_noticed():
     framed = bytearray(token_records.frame(b"12345678"))
     assert token_records.unframe(bytes(framed)) == b"12345678"
