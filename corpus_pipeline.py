@@ -20,10 +20,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(quality.text_quality(F.col("text"), quality.fit_quality(docs, labels)) >= queries.GOOD)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Adds a key that tells documents apart even if a doc_id is null or used twice. Repeated rows share theirs."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near-duplicates: that with the smallest doc_id.
+
+    One without a doc_id stays only if no other in its group has any. Rows that repeat a
+    doc_id and its text are one document.
+    """
+    keyed = _with_key(docs)
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = keyed.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    # Copies go before the join, so that a much-repeated row loads no single task.
+    return keyed.dropDuplicates(["key"]).join(first, "key", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +49,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of languages below their target weight; every document stays.
 
-    The part of a rate after the point is the chance of one more copy, drawn from doc_id.
+    The part of a rate after the point is the chance of one more copy, drawn from doc_id and text.
     """
     path = tokenizer_file(queries.WORD_TOKENIZER)
-    rates = mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGES, path)
+    keyed = _with_key(docs)
+    labelled = docs.select("text", F.col("lang").alias("domain"))
+    rates = mixing.mixing_rates(keyed.select(F.col("key").alias("doc_id"), "text"), labelled, queries.LANGUAGES, path)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     copies = F.greatest(F.lit(1), F.floor(F.col("rate") + drawn)).cast("int")
-    rates = rates.dropDuplicates(["doc_id"]).select("doc_id", copies.alias("copies")).alias("rated")
+    rates = rates.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), copies.alias("copies")).alias("rated")
     rows = F.explode(F.array_repeat(F.struct(*docs.columns), F.col("rated.copies"))).alias("row")
-    return docs.join(rates, "doc_id").select(rows).select("row.*")
+    return keyed.join(rates, "key").select(rows).select("row.*")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

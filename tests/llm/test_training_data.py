@@ -190,6 +190,20 @@ def test_rates_on_odd_input(spark, docs):
     assert mixing.mixing_rates(docs, labelled, {"a": 1.0, "b": 2.0}, WORDS).count() == len(TEXTS)
 
 
+def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark, data_dir):
+    texts = ["one two three four five six", "red green blue black white grey", "north south east west up down", "salt and pepper on the table"]
+    ids = [(4, 0), (4, 0), (4, 0), (None, 0), (2, 1), (5, 1), (None, 2), (None, 2), (None, 3), (4, 3), (4, 2), (None, None), (8, None)]
+    table = spark.createDataFrame([(i, None if t is None else texts[t], "en", "s", 9) for i, t in ids], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, table, "").checkpoint()
+    found = {(r["doc_id"], r["text"]) for r in kept.collect()}
+    assert found == {(4, texts[0]), (2, texts[1]), (4, texts[2]), (4, texts[3]), (None, None), (8, None)}
+    assert kept.count() == len(found)
+    unnamed = table.where("doc_id is null")
+    assert corpus_pipeline.keep_one_of_each(spark, unnamed, "").count() == 4
+    mixed = corpus_pipeline.mix_languages(spark, kept, "").distinct()
+    assert {(r["doc_id"], r["text"]) for r in mixed.collect()} == found
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
