@@ -39,13 +39,13 @@ class Domains:
 def learn_domains(labelled: DataFrame, path: str, most: int = 10_000) -> Domains:
     """Learns domains from about ``most`` rows at most of ``labelled`` (text and domain).
 
-    Rows without a domain don't count. A quarter of the rows decides how sharp the chances are.
+    Rows without a domain don't count, and repeated ones count once. A quarter of the rows decides how sharp the chances are.
     """
     import numpy as np
 
     known = labelled.where(F.col("domain").isNotNull()).select(F.col("domain").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    share = min(1.0, most / max(1, known.count()))
-    part = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    share = min(1.0, most / max(1, known.agg(F.approx_count_distinct(F.xxhash64("text", "domain"))).first()[0]))
+    part = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) <= int(share * (1 << 30))).distinct()
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -56,7 +56,9 @@ def learn_domains(labelled: DataFrame, path: str, most: int = 10_000) -> Domains
                 [batch.column("domain"), pa.array([encoder.packed(t.as_buffer().to_pybytes()) for t in batch.column("text")], pa.binary())], ["domain", "ids"]
             )
 
-    rows = [(r["domain"], np.frombuffer(r["ids"], word_tokens(path).dtype)) for r in part.mapInArrow(count, "domain string, ids binary").toArrow().to_pylist()]
+    found = part.mapInArrow(count, "domain string, ids binary").toArrow().to_pylist()
+    # Sorted, as the order after a shuffle can change from run to run.
+    rows = [(domain, np.frombuffer(ids, word_tokens(path).dtype)) for domain, ids in sorted((r["domain"], r["ids"]) for r in found)]
     names = sorted({domain for domain, _ in rows})
     if not names:
         raise ValueError("no labelled rows")

@@ -190,6 +190,12 @@ def test_rates_on_odd_input(spark, docs):
     assert mixing.mixing_rates(docs, labelled, {"a": 1.0, "b": 2.0}, WORDS).count() == len(TEXTS)
 
 
+def test_copies_do_not_sway_domains(spark):
+    rows = [(f"text {i} about {'sea' if i % 2 else 'land'}", "ab"[i % 2]) for i in range(80)]
+    once, often = (spark.createDataFrame(rows + [rows[5]] * n, "text string, domain string") for n in (0, 500))
+    assert np.array_equal(mixing.learn_domains(often, WORDS).scores, mixing.learn_domains(once, WORDS).scores)
+
+
 def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark, data_dir):
     texts = ["one two three four five six", "red green blue black white grey", "north south east west up down", "salt and pepper on the table"]
     ids = [(4, 0), (4, 0), (4, 0), (None, 0), (2, 1), (5, 1), (None, 2), (None, 2), (None, 3), (4, 3), (4, 2), (None, None), (8, None)]
