@@ -94,6 +94,17 @@ def test_classifiers_on_odd_input(spark, docs):
         assert scores == [0.5] * len(TEXTS)
 
 
+def test_quality_tells_plain_prose_by_its_words(spark):
+    # Invented texts: both kinds are small words without marks, so only what they say differs.
+    rnd = random.Random(4)
+    kinds = ["cheap deal order today best price offer".split(), "river stone evening letter window garden bread".split()]
+    rows = [(i, " ".join(rnd.choice(kinds[i % 2] + ["and", "the", "with"]) for _ in range(30)), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(table.select("doc_id", "text"), table.where("doc_id < 300").select("doc_id", "quality"))
+    judged = table.where("doc_id >= 300").select("quality", quality.text_quality(F.col("text"), model).alias("score")).collect()
+    assert all((r["score"] >= queries.GOOD) == bool(r["quality"]) for r in judged)
+
+
 def test_secrets_equal_a_plain_scan(spark, docs):
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
     # Invented credentials, not real ones.
