@@ -15,8 +15,13 @@ from shopgauge.session import new_run_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects. It learns from the labels table."""
+    """Drops documents that the quality classifier rejects. It learns from the labels table.
+
+    If no document has a label, there is nothing to judge by, and every document stays.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    if docs.join(labels.where(F.col("quality").isin(0, 1)), "doc_id", "left_semi").isEmpty():
+        return docs
     return docs.where(quality.text_quality(F.col("text"), quality.fit_quality(docs, labels)) >= queries.GOOD)
 
 

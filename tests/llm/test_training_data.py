@@ -221,6 +221,11 @@ def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark, data_dir):
     assert {(r["doc_id"], r["text"]) for r in mixed.collect()} == found
 
 
+def test_pipeline_without_labels_keeps_every_document(spark, docs, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_text(spark, docs, scratch).count() == len(TEXTS)
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
