@@ -84,11 +84,11 @@ def top_segment_share(spark, root) -> DataFrame:
 
 # filters
 def order_date_bounds(spark, root) -> DataFrame:
-    return FL.order_date_bounds(_t(spark, root))
+    return FL.order_date_bounds(load_tables(spark, root, dedup=False))
 
 
 def filter_options(spark, root) -> DataFrame:
-    return FL.filter_options(_t(spark, root))
+    return FL.filter_options(load_tables(spark, root, dedup=False))
 
 
 def filter_by_date(spark, root) -> DataFrame:
@@ -438,6 +438,13 @@ def snapshot_load(spark, root, target: str | None = None) -> DataFrame:
     return run(spark, _raw(spark, root), target or new_run_dir(spark, "snapshot"))
 
 
+def quarantine_load(spark, root, target: str | None = None) -> DataFrame:
+    from shopgauge.session import new_run_dir
+    from shopgauge.sources.loading import quarantine_load as run
+
+    return run(spark, _raw(spark, root), target or new_run_dir(spark, "quarantine"))
+
+
 def full_refresh(spark, root, target: str | None = None) -> DataFrame:
     from shopgauge.session import new_run_dir
     from shopgauge.sources.loading import full_refresh as run
@@ -492,3 +499,31 @@ def cohort_retention(spark, root) -> DataFrame:
 
 def delivery_by_seller(spark, root) -> DataFrame:
     return R.delivery_by_seller(_t(spark, root))
+
+
+def segment_migration(spark, root) -> DataFrame:
+    return C.segment_migration(_t(spark, root), "2022-12-31", "2023-08-31")
+
+
+def payment_reconciliation(spark, root) -> DataFrame:
+    from shopgauge.plans.reconciliation import payment_reconciliation as run
+
+    return run(_t(spark, root))
+
+
+def category_affinity(spark, root) -> DataFrame:
+    from shopgauge.plans.baskets import category_affinity as run
+
+    return run(_t(spark, root))
+
+
+def review_terms(spark, root) -> DataFrame:
+    from shopgauge.plans.reviews import review_terms as run
+
+    return run(_deduped(spark, root)["order_reviews"])
+
+
+def late_delivery_risk(spark, root) -> DataFrame:
+    from shopgauge.plans.late_risk import late_delivery_risk as run
+
+    return run(_t(spark, root))

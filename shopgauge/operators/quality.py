@@ -233,6 +233,14 @@ def add_payment_ids(payments: DataFrame, **ranking) -> DataFrame:
     return with_ids.select("payment_id", *[c for c in payments.columns])
 
 
+def breaks_rule(column: str, rule: str) -> Column:
+    """Whether a value breaks a declared column rule. Only not_null looks at nulls."""
+    c = F.col(column)
+    if rule == "not_null":
+        return c.isNull()
+    return F.coalesce(F.char_length(c) > F.lit(int(rule.rsplit("_", 1)[1])), F.lit(False))
+
+
 def check_columns(stored: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table, column, rule): rows breaking not-null or maximum-length rules."""
     frames = []
@@ -243,12 +251,7 @@ def check_columns(stored: Mapping[str, DataFrame]) -> DataFrame:
         df = stored[table]
         aggs = []
         for i, (column, rule) in enumerate(rules):
-            c = F.col(column)
-            if rule == "not_null":
-                bad = c.isNull()
-            else:
-                bad = F.char_length(c) > F.lit(int(rule.rsplit("_", 1)[1]))
-            aggs.append(F.count_if(F.coalesce(bad, F.lit(False))).alias(f"_v{i}"))
+            aggs.append(F.count_if(breaks_rule(column, rule)).alias(f"_v{i}"))
         rows = F.array(
             *[
                 F.struct(

@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.numeric import INTEGRAL, exact_sum, ratio, round2
+from shopgauge.functions.numeric import INTEGRAL, exact_sum, money, ratio, round2
 from shopgauge.model import DELIVERED, SEGMENT_ORDER, Tables
 from shopgauge.operators.ranking import ROWS_PER_BUCKET, SortKey, ntiles
+from shopgauge.plans.filters import orders_in_dates
+
 
 def payment_stats(payments: DataFrame) -> DataFrame:
     """Per order: exact payment sum, non-null value count and payment row count."""
@@ -271,6 +273,28 @@ def top_segment_share(t: Tables, segment: str | None = None, **ranking) -> DataF
     )
 
 
+def segment_migration(t: Tables, first: str, second: str, **ranking) -> DataFrame:
+    """How many people moved from one segment to another between two dates, and what they spent in between.
+
+    Each date's segments are those that ``rfm_segments`` would give if only orders bought up to that day
+    existed, so people are scored against everyone known then. People not scored at the first date come from 'New'.
+    """
+
+    def people(day: str) -> DataFrame:
+        known = t.with_tables(orders=orders_in_dates(t.orders, end=day))
+        return rfm_segment_table(known, **ranking).select("customer_unique_id", "customer_segment", "monetary")
+
+    before = people(first).select("customer_unique_id", F.col("customer_segment").alias("was"), F.col("monetary").alias("spent"))
+    return (
+        people(second)
+        .join(before, "customer_unique_id", "left")
+        .groupBy(F.coalesce("was", F.lit("New")).alias("from_segment"), F.col("customer_segment").alias("to_segment"))
+        .agg(F.count("*").alias("people"), F.sum(F.col("monetary") - F.coalesce("spent", F.lit(0))).alias("added"))
+        .select("from_segment", "to_segment", "people", money(F.col("added")).alias("added_revenue"))
+        .orderBy(rule_rank(F.col("from_segment")), rule_rank(F.col("to_segment")))
+    )
+
+
 def cohort_retention(t: Tables) -> DataFrame:
     """Monthly cohorts of people by first delivered purchase, and who buys again later.
 

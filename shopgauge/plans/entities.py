@@ -178,15 +178,15 @@ def seller_orders(t: Tables, keys: DataFrame | None = None) -> DataFrame:
 
     Newest purchase first per seller (nulls last), ties by order_id.
     """
-    items = _restrict(t.order_items, keys, ["seller_id"]).join(
-        t.sellers.select("seller_id"), "seller_id", "left_semi"
-    )
+    items = _restrict(t.order_items, keys, ["seller_id"])
     per_order = items.groupBy("seller_id", "order_id").agg(
         F.count_distinct("order_item_id").alias("items"),
         F.sum(_item_value(items)).alias("value"),
     )
+    # A seller with a large share of the orders is split over several tasks.
+    known = salted_join(per_order, t.sellers.select("seller_id"), ["seller_id"], hot=hot_keys(items, ["seller_id"]))
     return (
-        per_order.join(
+        known.join(
             t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), "order_id", "inner"
         )
         .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")

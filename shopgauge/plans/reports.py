@@ -189,8 +189,8 @@ def top_states(t: Tables, f: OrderFilter | None = None, n: int = 15, segments: D
     return state_revenue(t, f, segments).limit(n)
 
 
-def category_performance(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
-    """Filtered delivered item revenue, orders and units by translated category.
+def item_categories(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
+    """order_id, category, revenue and items of each product in the filtered orders.
 
     The category is the English name, else the stored one ('Unknown' when the
     product has none). A product id stored twice matches twice.
@@ -209,7 +209,15 @@ def category_performance(t: Tables, f: OrderFilter | None = None, segments: Data
         salted_join(per_order_product, products, ["product_id"], "inner", hot=hot_keys(t.order_items, ["product_id"]))
         .join(t.translation, "product_category_name", "left")
         .where(category.isNotNull())
-        .groupBy(category.alias("category"))
+        .select("order_id", category.alias("category"), "revenue", "items")
+    )
+
+
+def category_performance(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
+    """Filtered delivered item revenue, orders and units by translated category."""
+    return (
+        item_categories(t, f, segments)
+        .groupBy("category")
         .agg(
             F.sum("revenue").alias("revenue"),
             F.count_distinct("order_id").alias("orders"),

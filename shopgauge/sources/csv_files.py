@@ -83,12 +83,14 @@ def ingest_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a report as a headered UTF-8 CSV folder with no index column."""
+    """Write a report as a headered UTF-8 CSV folder with no index column. Text keeps its outer spaces."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

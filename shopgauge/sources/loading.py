@@ -12,6 +12,7 @@ nothing becomes visible.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shopgauge.model import CLEANED_RAW_TABLES, CLUSTER_KEYS, FOREIGN_KEYS, RAW_TABLES, STORED_NAMES
 from shopgauge.operators import quality as Q
 from shopgauge.operators.cleaning import drop_duplicate_rows
+from shopgauge.operators.quarantine import REASON, flag_rows, kept_rows, row_key
 from shopgauge.functions.temporal import month_start
 from shopgauge.sources.snapshot import SnapshotStore, TableLayout
 from shopgauge.sources.tables import clean_table, conform_types
@@ -133,6 +135,31 @@ def snapshot_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str
     return store.snapshot_rows(snapshot_id).where(F.col("table") != "raw_profile")
 
 
+#: Tables of rows set aside are stored under the table's name after this.
+SET_ASIDE = "set_aside_"
+
+
+def quarantine_load(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, **ranking) -> DataFrame:
+    """Load the raw tables although some rows break declared constraints.
+
+    Those rows are set aside; the others are stored like those of ``snapshot_load``. One commit
+    holds both, the rows set aside with all their columns and the reason, so a rerun replaces both.
+    Returns table, row_key and reason of every row set aside.
+    """
+    flagged = flag_rows(stored_tables(raw, **ranking))
+    tables = {name: kept_rows(flagged[name]) for name in WRITE_ORDER}
+    tables |= {f"{SET_ASIDE}{name}": flagged[name].where(F.col(REASON).isNotNull()) for name in WRITE_ORDER}
+    store = SnapshotStore(spark, target)
+    written = store.write(tables, layouts=stored_layouts())
+    rejected = [
+        spark.read.parquet(store.snapshot_path(written, f"{SET_ASIDE}{name}")).select(
+            F.lit(name).alias("table"), row_key(name).alias("row_key"), REASON
+        )
+        for name in WRITE_ORDER
+    ]
+    return reduce(DataFrame.unionByName, rejected)
+
+
 def full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, **ranking) -> DataFrame:
     """Replace the eight stored data tables with freshly loaded ones in one snapshot.
 

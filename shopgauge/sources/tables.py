@@ -108,15 +108,19 @@ def clean_table(name: str, df: DataFrame, dedup: bool = True, fill: bool = True)
     return df
 
 
-def _loaders(raw_of) -> dict:
+def _loaders(raw_of, dedup: bool = True) -> dict:
     """Zero-argument builders of the loaded tables from a raw-table accessor."""
+
+    def cleaned(name: str):
+        return lambda: clean_table(name, raw_of(name), dedup)
+
     return {
-        "customers": lambda: clean_table("customers", raw_of("customers")),
-        "orders": lambda: clean_table("shop_orders", raw_of("shop_orders")),
-        "order_items": lambda: clean_table("order_items", raw_of("order_items")),
-        "payments": lambda: clean_table("order_payments", raw_of("order_payments")),
-        "reviews": lambda: clean_table("order_reviews", raw_of("order_reviews")),
-        "products": lambda: clean_table("products", raw_of("products")),
+        "customers": cleaned("customers"),
+        "orders": cleaned("shop_orders"),
+        "order_items": cleaned("order_items"),
+        "payments": cleaned("order_payments"),
+        "reviews": cleaned("order_reviews"),
+        "products": cleaned("products"),
         "sellers": lambda: conform_types("sellers", raw_of("sellers")),
         "geolocation": lambda: conform_types("geolocation", raw_of("geolocation")),
         "translation": lambda: raw_of("category_translation").select(*RAW_COLUMNS["category_translation"]),
@@ -128,6 +132,9 @@ def tables_from_raw(raw: Mapping[str, DataFrame]) -> Tables:
     return Tables(**_loaders(lambda name: raw[name]))
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    """The loaded dataset over the raw exports under ``root``; tables are read on first use."""
-    return Tables(**_loaders(lambda name: read_raw_table(spark, root, name)))
+def load_tables(spark: SparkSession, root: str, dedup: bool = True) -> Tables:
+    """The loaded dataset over the raw exports under ``root``; tables are read on first use.
+
+    Without ``dedup``, exact copies of rows stay. That saves a shuffle where copies can't change the answer.
+    """
+    return Tables(**_loaders(lambda name: read_raw_table(spark, root, name), dedup))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shopgauge.functions.numeric import ratio, round2, to_money
 from shopgauge.functions.temporal import month_start, parse_timestamp
 from shopgauge.model import DELIVERED, TIMESTAMP_COLUMNS, Tables
+from shopgauge.sources.snapshot import SnapshotStore
 from shopgauge.sources.tables import raw_schema
 
 
@@ -98,10 +99,12 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Delivered revenue by purchase month, kept current as payment rows stream in.
 
-    Distinct payments are appended to ``target``. The result joins all of them to the
+    Distinct payments are appended under ``target``. Each run then joins all of them to the
     delivered orders of ``t`` that have a customer record, so late payments count, and so
-    do payments of orders that were delivered later.
+    do payments of orders that were delivered later. The result replaces the stored one, which
+    ``stored_monthly_revenue`` reads.
     """
+    collected = f"{target}/payments"
     payments = (
         _source(spark, payments_source, "order_payments", max_files_per_trigger)
         .dropDuplicates()
@@ -112,7 +115,7 @@ def stream_monthly_revenue(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(target)
+        .start(collected)
     )
     _run(query)
     orders = (
@@ -122,13 +125,15 @@ def stream_monthly_revenue(
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
         .select("order_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
     )
-    paid = spark.read.schema(payments.schema).parquet(target).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    return (
-        paid.join(orders, "order_id")
-        .groupBy("month")
-        .agg(round2(F.sum("paid")).alias("revenue"))
-        .orderBy("month")
-    )
+    paid = spark.read.schema(payments.schema).parquet(collected).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    revenue = paid.join(orders, "order_id").groupBy("month").agg(round2(F.sum("paid")).alias("revenue"))
+    SnapshotStore(spark, f"{target}/revenue").write({"monthly_revenue": revenue})
+    return stored_monthly_revenue(spark, target)
+
+
+def stored_monthly_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """The revenue by month that the last finished run under ``target`` stored."""
+    return SnapshotStore(spark, f"{target}/revenue").table("monthly_revenue").orderBy("month")
 
 
 def stream_daily_review_scores(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopgauge.plans import customers as C
 from shopgauge.plans import dashboard as D
 from shopgauge.plans import reports as R
+from shopgauge.sources.csv_files import write_report_csv
 from shopgauge.sources.incremental import MonthlyLoad
 from shopgauge.sources.loading import ConstraintViolation, full_refresh, replace_lookup, snapshot_load
 from shopgauge.sources.snapshot import SnapshotStore
@@ -66,6 +67,13 @@ def test_report_export_reads_back(spark, data_dir, scratch):
     assert back.columns == ["state", "revenue"]
 
 
+def test_report_text_keeps_its_spaces(spark, scratch):
+    rows = [(" SP ", 1), ("a,\"b\"\nc", 2), (None, 3)]
+    write_report_csv(spark.createDataFrame(rows, "state string, orders int").coalesce(1), f"{scratch}/report")
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(f"{scratch}/report")
+    assert [(r["state"], int(r["orders"])) for r in back.collect()] == rows
+
+
 def test_register_views(spark, data_dir):
     t = tables_from_raw(read_raw_tables(spark, f"{data_dir}/sf0.001"))
     got = {r["view_name"]: r["rows"] for r in D.register_views(spark, t).collect()}

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.plans import reports as R
 from shopgauge.sources.tables import load_tables, read_raw_table
-from shopgauge.streaming.jobs import stream_daily_review_scores, stream_monthly_revenue
+from shopgauge.streaming.jobs import stored_monthly_revenue, stream_daily_review_scores, stream_monthly_revenue
 
 
 def test_revenue_stream_restart_counts_late_payments(spark, data_dir, scratch):
@@ -20,6 +20,7 @@ def test_revenue_stream_restart_counts_late_payments(spark, data_dir, scratch):
     late.unionByName(early.limit(20)).repartition(2).write.mode("append").parquet(landing)
     final = stream_monthly_revenue(spark, landing, t, target, ckpt).collect()
     assert sorted(final) == sorted(R.monthly_revenue(t).collect())
+    assert stored_monthly_revenue(spark, target).collect() == final
     assert sum(r["revenue"] for r in first) <= sum(r["revenue"] for r in final)
 
 
