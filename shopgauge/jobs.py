@@ -527,3 +527,16 @@ def late_delivery_risk(spark, root) -> DataFrame:
     from shopgauge.plans.late_risk import late_delivery_risk as run
 
     return run(_t(spark, root))
+
+
+def dashboard_panels(spark, root) -> DataFrame:
+    from shopgauge.plans.pages import dashboard_panels as run
+
+    return run(_t(spark, root))
+
+
+def search_pages(spark, root) -> DataFrame:
+    from shopgauge.plans.pages import busiest_seller, search_pages as run
+
+    t = _t(spark, root)
+    return run(t, busiest_seller(t) or "")

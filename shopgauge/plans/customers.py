@@ -256,6 +256,10 @@ def top_segment_share(t: Tables, segment: str | None = None, **ranking) -> DataF
     kpis = segment_kpis_of(rfm_segment_table(t, **ranking))
     if segment is not None and segment != "All":
         kpis = kpis.where(F.col("customer_segment") == F.lit(segment))
+    return top_segment_share_of(kpis)
+
+
+def top_segment_share_of(kpis: DataFrame) -> DataFrame:
     summary = kpis.agg(
         F.count(F.lit(1)).alias("segments"),
         F.sum("total_revenue").alias("all_revenue"),

@@ -173,11 +173,8 @@ def seller_profile(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
-def seller_orders(t: Tables, keys: DataFrame | None = None) -> DataFrame:
-    """Each seller's orders (any status) with buyer, date, status, item count and value.
-
-    Newest purchase first per seller (nulls last), ties by order_id.
-    """
+def seller_order_rows(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """The rows of ``seller_orders`` in no particular order, with their purchase time."""
     items = _restrict(t.order_items, keys, ["seller_id"])
     per_order = items.groupBy("seller_id", "order_id").agg(
         F.count_distinct("order_item_id").alias("items"),
@@ -190,11 +187,6 @@ def seller_orders(t: Tables, keys: DataFrame | None = None) -> DataFrame:
             t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), "order_id", "inner"
         )
         .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-        .orderBy(
-            F.col("seller_id"),
-            F.col("order_purchase_timestamp").desc_nulls_last(),
-            F.col("order_id"),
-        )
         .select(
             "seller_id",
             "order_id",
@@ -203,10 +195,20 @@ def seller_orders(t: Tables, keys: DataFrame | None = None) -> DataFrame:
             "order_status",
             F.col("items").cast("bigint").alias("items"),
             F.coalesce(round2(F.col("value")), F.lit(0).cast("decimal(18,2)")).alias("seller_order_value"),
+            "order_purchase_timestamp",
         )
     )
 
 
+def seller_orders(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Each seller's orders (any status) with buyer, date, status, item count and value.
+
+    Newest purchase first per seller (nulls last), ties by order_id.
+    """
+    newest = F.col("order_purchase_timestamp").desc_nulls_last()
+    return seller_order_rows(t, keys).orderBy("seller_id", newest, "order_id").drop("order_purchase_timestamp")
+
+
 def representative_records(customers: DataFrame) -> DataFrame:
     """Per person, the customer record with the smallest customer_id."""
     first = customers.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
@@ -256,7 +258,7 @@ def customer_card(t: Tables, keys: DataFrame | None = None, segments: DataFrame
     )
 
 
-def _order_history_rows(t: Tables, keys: DataFrame | None) -> DataFrame:
+def order_history_rows(t: Tables, keys: DataFrame | None) -> DataFrame:
     records = _restrict(t.customers.select("customer_id", "customer_unique_id"), keys, ["customer_unique_id"])
     placed = t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp").join(
         records, "customer_id", "inner"
@@ -292,7 +294,7 @@ def order_history(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     Newest purchase first per person (nulls last), ties by order_id.
     """
     return (
-        _order_history_rows(t, keys)
+        order_history_rows(t, keys)
         .orderBy(
             F.col("customer_unique_id").asc_nulls_last(),
             F.col("order_purchase_timestamp").desc_nulls_last(),
@@ -305,7 +307,7 @@ def order_history(t: Tables, keys: DataFrame | None = None) -> DataFrame:
 def customer_spend_series(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """One point per order for a spending chart, oldest first (not cumulative)."""
     return (
-        _order_history_rows(t, keys)
+        order_history_rows(t, keys)
         .orderBy(F.col("customer_unique_id").asc_nulls_last(), F.col("order_date").asc_nulls_last(), F.col("order_id"))
         .select("customer_unique_id", "order_id", "order_date", "payment_value")
     )

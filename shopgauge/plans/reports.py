@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.numeric import INTEGRAL, exact_mean, percent, ratio, round2, share
@@ -131,9 +131,13 @@ def executive_kpis(
     ``count_once=True`` counts each payment and review once.
     """
     scope = scoped_orders(t, f, segments).select("order_id", "customer_unique_id")
-    rows = scope.join(payment_stats(t.payments), "order_id", "inner").join(
-        review_stats(t.reviews), "order_id", "left"
+    return executive_kpis_of(
+        scope.join(payment_stats(t.payments), "order_id", "inner").join(review_stats(t.reviews), "order_id", "left"), count_once
     )
+
+
+def executive_kpis_of(rows: DataFrame, count_once: bool = False) -> DataFrame:
+    """The headline figures of paid orders that have their payment and review totals."""
     if count_once:
         pay_w = rev_w = F.lit(1)
     else:
@@ -164,9 +168,12 @@ def _scoped_payment_sums(t: Tables, f, segments) -> DataFrame:
 
 def monthly_revenue(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """Filtered delivered revenue by purchase month (first day, a date), oldest first."""
+    return monthly_revenue_of(_scoped_payment_sums(t, f, segments))
+
+
+def monthly_revenue_of(rows: DataFrame) -> DataFrame:
     return (
-        _scoped_payment_sums(t, f, segments)
-        .groupBy(month_start(F.col("order_purchase_timestamp")).alias("month"))
+        rows.groupBy(month_start(F.col("order_purchase_timestamp")).alias("month"))
         .agg(F.sum("pay_sum").alias("revenue"))
         .select("month", round2(F.col("revenue")).alias("revenue"))
         .orderBy("month")
@@ -175,9 +182,12 @@ def monthly_revenue(t: Tables, f: OrderFilter | None = None, segments: DataFrame
 
 def state_revenue(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """Filtered delivered revenue by customer state, largest first."""
+    return state_revenue_of(_scoped_payment_sums(t, f, segments))
+
+
+def state_revenue_of(rows: DataFrame) -> DataFrame:
     return (
-        _scoped_payment_sums(t, f, segments)
-        .groupBy(F.col("customer_state").alias("state"))
+        rows.groupBy(F.col("customer_state").alias("state"))
         .agg(F.sum("pay_sum").alias("revenue"))
         .select("state", round2(F.col("revenue")).alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("state").asc())
@@ -236,7 +246,10 @@ def category_performance(t: Tables, f: OrderFilter | None = None, segments: Data
 
 def category_totals(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """One-row summary of category_performance; no row when it is empty."""
-    rows = category_performance(t, f, segments)
+    return category_totals_of(category_performance(t, f, segments))
+
+
+def category_totals_of(rows: DataFrame) -> DataFrame:
     summary = rows.agg(
         F.count(F.lit(1)).alias("total_categories"),
         F.sum("items_sold").alias("total_items"),
@@ -270,10 +283,12 @@ def top_categories(
 
 def payment_methods(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """All payment rows of the scoped orders by type: count, value, mean value, mean installments."""
-    scope = scoped_orders(t, f, segments).select("order_id")
+    return payment_methods_of(t.payments.join(scoped_orders(t, f, segments).select("order_id"), "order_id", "left_semi"))
+
+
+def payment_methods_of(payments: DataFrame) -> DataFrame:
     return (
-        t.payments.join(scope, "order_id", "left_semi")
-        .groupBy("payment_type")
+        payments.groupBy("payment_type")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("payment_value").alias("value"),
@@ -297,10 +312,11 @@ def payment_shares(t: Tables, f: OrderFilter | None = None, segments: DataFrame
     The totals come from a window over the already aggregated rows, one per
     payment type, so no join is needed.
     """
-    from pyspark.sql import Window
+    return payment_shares_of(payment_methods(t, f, segments))
 
+
+def payment_shares_of(rows: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
-    rows = payment_methods(t, f, segments)
     return rows.select(
         *rows.columns,
         share(F.col("total_value"), F.sum("total_value").over(everything)).alias("revenue_share"),
@@ -310,7 +326,11 @@ def payment_shares(t: Tables, f: OrderFilter | None = None, segments: DataFrame
 
 def payment_totals(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """One-row summary of payment_methods; no row when it is empty."""
-    summary = payment_methods(t, f, segments).agg(
+    return payment_totals_of(payment_methods(t, f, segments))
+
+
+def payment_totals_of(rows: DataFrame) -> DataFrame:
+    summary = rows.agg(
         F.sum("total_value").alias("total_payment_value"),
         F.sum("transactions").alias("total_transactions"),
         F.count(F.lit(1)).alias("payment_methods"),
@@ -323,7 +343,12 @@ def payment_totals(t: Tables, f: OrderFilter | None = None, segments: DataFrame
 
 
 def _delivered_rows(t: Tables, f, segments) -> DataFrame:
-    scope = scoped_orders(t, f, segments).where(F.col("order_delivered_customer_date").isNotNull())
+    return delivered_rows_of(scoped_orders(t, f, segments))
+
+
+def delivered_rows_of(scope: DataFrame) -> DataFrame:
+    """Scoped orders that have a delivery time, with their seconds and whether they were late."""
+    scope = scope.where(F.col("order_delivered_customer_date").isNotNull())
     late = F.coalesce(
         F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False)
     )
@@ -359,7 +384,11 @@ def delivery_kpis(t: Tables, f: OrderFilter | None = None, segments: DataFrame |
     the estimate timestamp; a null estimate counts as on time and stays in the
     count. With no orders every figure is 0.
     """
-    m = _delivered_rows(t, f, segments).agg(*_delivery_measures())
+    return delivery_kpis_of(_delivered_rows(t, f, segments))
+
+
+def delivery_kpis_of(rows: DataFrame) -> DataFrame:
+    m = rows.agg(*_delivery_measures())
     late_rate = round2(percent(F.col("late"), F.col("rows")))
     on_time = F.when(
         F.col("rows") > 0, F.greatest(F.lit(0).cast("decimal(18,2)"), (F.lit(100) - late_rate).cast("decimal(18,2)"))
@@ -374,9 +403,12 @@ def delivery_kpis(t: Tables, f: OrderFilter | None = None, segments: DataFrame |
 
 def delivery_by_state(t: Tables, f: OrderFilter | None = None, segments: DataFrame | None = None) -> DataFrame:
     """Delivery performance per customer state, slowest first."""
+    return delivery_by_state_of(_delivered_rows(t, f, segments))
+
+
+def delivery_by_state_of(rows: DataFrame) -> DataFrame:
     return (
-        _delivered_rows(t, f, segments)
-        .groupBy(F.col("customer_state").alias("state"))
+        rows.groupBy(F.col("customer_state").alias("state"))
         .agg(*_delivery_measures())
         .select(
             "state",
