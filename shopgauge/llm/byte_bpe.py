@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,10 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Longest part, in characters, that is encoded in one go.
-LEAF = 1 << 14
+LEAF = 1 << 10
+
+#: Text, in characters, whose ids are held in memory at once; a longer document's all are.
+PART = 1 << 21
 
 #: Characters on each side of a seam in its first window. Each next window is four times as wide.
 SEAM = 32
@@ -138,8 +143,20 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def _parts(batch) -> Iterator:
+    """A batch's rows in order, in parts of about PART characters of text."""
+    import pyarrow.compute as pc
+
+    start, size = 0, 0
+    for at, more in enumerate(pc.utf8_length(batch.column("text")).to_pylist(), 1):
+        size += more
+        if size >= PART or at == len(batch):
+            yield batch.slice(start, at - start)
+            start, size = at, 0
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, ids (array<int>) and decoded (binary, the bytes that the ids stand for) of every row.
+    """doc_id and ids (array<int>) of every row.
 
     ``docs`` needs doc_id and text; other columns are ignored and repeated rows stay. A null
     or empty text gives no ids. ``path`` is a file of ranks, at the same place on every machine.
@@ -149,20 +166,20 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         import pyarrow as pa
 
         bpe = byte_bpe(path)
-        for batch in batches:
-            ids = [bpe.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.binary())],
-                ["doc_id", "ids", "decoded"],
-            )
+        for part in (p for batch in batches for p in _parts(batch)):
+            # Typed arrays, as a list of numbers takes ten times their memory.
+            ids = [array("i", bpe.encode(t.as_py())) for t in part.column("text")]
+            ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
+            every = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, every)], ["doc_id", "ids"])
 
-    return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>, decoded binary")
+    return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def digest_documents(docs: DataFrame, path: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids with commas between) and decoded_sha256 of every row.
 
-    The same as digesting encode_documents, without moving the ids out of the Python workers.
+    The latter is of the bytes that the ids stand for. Nothing else leaves the Python workers.
     """
 
     def digest(batches: Iterator) -> Iterator:

@@ -6,7 +6,7 @@ from __future__ import annotations
 WIDTH = 5
 
 #: Words kept per Python worker; past this the store starts afresh.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 700_000
 
 
 class Shingles:

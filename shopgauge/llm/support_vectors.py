@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgauge.session import new_run_dir
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -103,40 +105,32 @@ def logistic_curve(margins, labels, rounds: int = 50):
     return float(at[0]), float(at[1])
 
 
-def telling_keys(grams: list, labels, least: int, ratio: float):
-    """Keys that ``least`` texts hold and whose log-count ratio is ``ratio`` or more either way, in order."""
+def telling_keys(rows: DataFrame, least: int, ratio: float):
+    """N-grams that ``least`` texts hold and whose log-count ratio is ``ratio`` or more either way, in order.
+
+    ``rows`` has grams (distinct keys) and label. They are counted where they are; only the telling ones come back.
+    """
     import numpy as np
 
-    every = np.concatenate(grams)
-    every.sort()
-    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-    counts = np.diff(np.append(first, len(every)))
-    keys, counts = every[first[counts >= least]], counts[counts >= least]
-    marked, hits = np.unique(np.concatenate([g for g, label in zip(grams, labels, strict=True) if label]), return_counts=True)
-    at = np.minimum(np.searchsorted(marked, keys), max(0, len(marked) - 1))
-    ones = np.where(marked[at] == keys, hits[at], 0) if len(marked) else np.zeros(len(keys))
-    n = labels.sum()
-    return keys[np.abs(np.log((ones + 1) / (n + 2)) - np.log((counts - ones + 1) / (len(labels) - n + 2))) >= ratio]
+    texts, ones = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counts = rows.select("label", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+    shares = F.log((F.col("ones") + 1) / (ones + 2)) - F.log((F.col("n") - F.col("ones") + 1) / (texts - ones + 2))
+    found = counts.where((F.col("n") >= least) & (F.abs(shares) >= ratio)).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy())
 
 
-def train(grams: list, labels, least: int = 3, ratio: float = 0.7, cost: float = 0.05, rounds: int = 40, folds: int = 4, seed: int = 3) -> Classifier:
-    """Fits a classifier to arrays of distinct n-gram keys, one for each text.
+def train(keys, found: list, labels, cost: float = 0.05, rounds: int = 40, folds: int = 4, seed: int = 3) -> Classifier:
+    """Fits a classifier to texts, given as arrays of the places in ``keys`` of the n-grams they hold.
 
-    Keeps n-grams that ``least`` texts hold and whose log-count ratio is ``ratio`` or more
-    either way. Every text is scored once by a model fitted without it, for the curve. With
+    Every text is scored once by a model fitted without it, for the curve. With
     texts of only one class, or none, the probability is that class's smoothed share.
     """
     import numpy as np
 
     labels = np.asarray(labels, np.int64)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    if len(set(labels.tolist())) < 2 or not sum(map(len, grams)):
+    if len(set(labels.tolist())) < 2 or not sum(map(len, found)):
         return Classifier(np.zeros(0, np.int64), np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
-    # Most n-grams go first, so that the rest takes little memory.
-    keys = telling_keys(grams, labels, least, ratio)
-    places = [np.searchsorted(keys, g) for g in ([] if not len(keys) else grams)]
-    found = [at[np.append(keys, keys[-1])[at] == g] if len(keys) else at for at, g in zip(places, grams, strict=False)] or [np.zeros(0, np.int64)] * len(grams)
-    found = [np.unique(at[at < len(keys)]) for at in found]
     positions, ends = np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])])
     keys = keys.astype(np.int64)
     rows = np.arange(len(labels))
@@ -169,11 +163,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(part), "doc_id")
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: int, **how) -> Classifier:
-    """Learns ``label`` from at most about ``most`` documents. ``grams()`` makes a function from
-    a UTF-8 text to its n-gram keys; it runs inside the tasks."""
+def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: int, least: int = 3, ratio: float = 0.7, **how) -> Classifier:
+    """Learns ``label`` from at most about ``most`` documents, and from the n-grams that ``telling_keys`` picks.
 
-    def keys(batches: Iterator) -> Iterator:
+    ``grams()`` makes a function from a UTF-8 text to its n-gram keys; it runs inside the tasks.
+    Needs a checkpoint folder.
+    """
+
+    def distinct(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
@@ -182,9 +179,21 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: i
             found = [np.unique(of(t.as_buffer().to_pybytes()).astype(np.int32)) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32())), batch.column("label")], ["doc_id", "grams", "label"])
 
-    rows = labelled_sample(docs, labels, label, most).select("doc_id", "text", "label").mapInArrow(keys, "doc_id long, grams array<int>, label int")
-    table = rows.toArrow().sort_by("doc_id")
-    return train([g.values.to_numpy(zero_copy_only=False) for g in table["grams"]], table["label"].to_numpy(), **how)
+    path, schema = new_run_dir(docs.sparkSession, "labelled-grams"), "doc_id long, grams array<int>, label int"
+    labelled_sample(docs, labels, label, most).select("doc_id", "text", "label").mapInArrow(distinct, schema).write.parquet(path)
+    rows = docs.sparkSession.read.schema(schema).parquet(path)
+    keys = telling_keys(rows, least, ratio)
+
+    def places(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            held = [np.flatnonzero(np.isin(keys, g.values.to_numpy(), assume_unique=True)).astype(np.int32) for g in batch.column("grams")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(held, pa.list_(pa.int32())), batch.column("label")], ["doc_id", "grams", "label"])
+
+    table = rows.mapInArrow(places, schema).toArrow().sort_by("doc_id")
+    return train(keys, [g.values.to_numpy() for g in table["grams"]], table["label"].to_numpy(), **how)
 
 
 def probability(text: Column, model: Classifier, grams: Callable) -> Column:

@@ -13,6 +13,10 @@ from shopgauge.llm import support_vectors
 #: Lengths of the n-grams, in characters.
 SHORTEST, LONGEST = 3, 6
 
+#: The least log-count ratio of an n-gram, and the most that one text can move the model. Both did best in
+#: cross-validation with two thirds of 3,000 labelled texts.
+RATIO, COST = 0.5, 0.01
+
 
 def character_grams(text: bytes, across: bool = True):
     """Keys of the character n-grams of a text, its white space evened out to single spaces.
@@ -39,7 +43,7 @@ def word_grams(text: bytes):
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 6_000) -> support_vectors.Classifier:
     """Learns from at most about ``most`` labelled documents; ``labels`` has doc_id and ``label`` (0 or 1)."""
-    return support_vectors.fit(docs, labels, label, lambda: word_grams, most, ratio=1.5)
+    return support_vectors.fit(docs, labels, label, lambda: word_grams, most, ratio=RATIO, cost=COST)
 
 
 def text_toxicity(text: Column, model: support_vectors.Classifier) -> Column:

@@ -73,6 +73,9 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
         expected = own._encoding.encode_ordinary(text)
         assert small.encode(text) == expected
         assert small.decode(expected) == text.encode()
+    ids = {r["doc_id"]: r["ids"] for r in byte_bpe.encode_documents(docs, BYTES).collect()}
+    assert all(own.decode(ids[i]) == (t or "").encode() for i, t in enumerate(TEXTS))
+    assert [ids[i] for i, t in enumerate(TEXTS) if not t] == [[], []]
     got = {r["doc_id"]: r for r in byte_bpe.digest_documents(docs, BYTES).collect()}
     assert all(got[i]["decoded_sha256"] == hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS))
 
@@ -80,11 +83,13 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
-    for job, label, least in ((queries.document_quality, "quality", 0.97), (queries.document_toxicity, "toxic", 0.95)):
+    for job, label, least in ((queries.document_quality, "quality", 0.97), (queries.document_toxicity, "toxic", 0.97)):
         judged = job(spark, f"{data_dir}/sf0.1")
         assert judged.count() == docs.count()
         right = judged.where("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
         assert right > least, label
+    caught = judged.where("held_out").join(labels.where("toxic = 1"), "doc_id").agg(F.count("*"), F.sum("predicted")).first()
+    assert caught[1] >= 5 / 6 * caught[0]
 
 
 def test_classifiers_on_odd_input(spark, docs):
@@ -196,11 +201,44 @@ def test_rates_reach_the_targets(spark, data_dir):
     assert rated.agg(F.min("rate")).first()[0] > 0.99
 
 
+def test_pipeline_stages_on_empty_tables(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, f"{data_dir}/sf0.001").count() == 0
+
+
+def test_pipeline_keeps_a_column_called_key(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").withColumn("key", F.concat(F.lit("k"), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, f"{data_dir}/sf0.001")
+    assert docs.where("key = concat('k', doc_id)").count() == docs.count() > 0
+
+
 def test_rates_on_odd_input(spark, docs):
     labelled = docs.select("text", F.when(F.col("doc_id") > 3, F.lit("a")).alias("domain"))
     assert mixing.mixing_rates(docs, labelled, {"a": 1.0, "b": 2.0}, WORDS).count() == len(TEXTS)
 
 
+def test_rates_equal_least_squares(spark):
+    """As long as no rate would be negative, the rates are those nearest to 1 that meet the targets."""
+    rnd = np.random.default_rng(1)
+    chances, tokens = rnd.dirichlet([2, 2, 2], 60), rnd.integers(20, 400, 60)
+    rows = [(i, int(n), c.tolist()) for i, (n, c) in enumerate(zip(tokens, chances))]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, chances array<double>")
+    rates = np.array([r["rate"] for r in mixing.fit_rates(members, [0.36, 0.34, 0.3], close=1e-7).orderBy("doc_id").collect()])
+    held = chances * tokens[:, None]
+    total = max(held.sum(axis=0) / [0.36, 0.34, 0.3])
+    # Steps go along each document's chances, so the solution is 1 plus a mix of those that closes the gaps.
+    mix = np.linalg.solve(held.T @ chances, np.array([0.36, 0.34, 0.3]) * total - held.sum(axis=0))
+    assert np.allclose(rates, 1 + chances @ mix, atol=1e-4) and rates.min() > 0
+
+
+def test_unreachable_targets_end_with_the_closest_rates(spark):
+    members = spark.createDataFrame([(i, 10, [0.5, 0.5]) for i in range(100)], "doc_id long, n_tokens long, chances array<double>")
+    rates = {round(r["rate"], 6) for r in mixing.fit_rates(members, [0.9, 0.1], tokens=1000.0).collect()}
+    assert rates == {1.0}
+
+
 def test_copies_do_not_sway_domains(spark):
     rows = [(f"text {i} about {'sea' if i % 2 else 'land'}", "ab"[i % 2]) for i in range(80)]
     once, often = (spark.createDataFrame(rows + [rows[5]] * n, "text string, domain string") for n in (0, 500))
