@@ -26,8 +26,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Adds a key that tells documents apart even if a doc_id is null or used twice. Repeated rows share theirs."""
-    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    """doc_id, text, a key for them, and the whole document as ``row``, so that none of its columns is in the way.
+
+    The key tells documents apart even if a doc_id is null or used twice. Repeated rows share theirs.
+    """
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = keyed.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
-    # Copies go before the join, so that a much-repeated row loads no single task.
-    return keyed.dropDuplicates(["key"]).join(first, "key", "left_semi").select(docs.columns)
+    # Copies go before the join, so that a much-repeated row loads no single task. They are told by a long digest: two
+    # different documents that share a key by chance both stay.
+    exact = keyed.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["key", "doc_id", "digest"])
+    return exact.join(first, "key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of languages below their target weight; every document stays.
 
-    The part of a rate after the point is the chance of one more copy, drawn from doc_id and text.
+    If no document has a language, none is repeated. The part of a rate after the point is the chance of one more copy, drawn from doc_id and text.
     """
     path = tokenizer_file(queries.WORD_TOKENIZER)
     keyed = _with_key(docs)
@@ -62,9 +67,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     rates = mixing.mixing_rates(keyed.select(F.col("key").alias("doc_id"), "text"), labelled, queries.LANGUAGES, path)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     copies = F.greatest(F.lit(1), F.floor(F.col("rate") + drawn)).cast("int")
-    rates = rates.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), copies.alias("copies")).alias("rated")
-    rows = F.explode(F.array_repeat(F.struct(*docs.columns), F.col("rated.copies"))).alias("row")
-    return keyed.join(rates, "key").select(rows).select("row.*")
+    rates = rates.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), copies.alias("copies"))
+    return keyed.join(rates, "key").select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
