@@ -46,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = keyed.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
     # Copies go before the join, so that a much-repeated row loads no single task. They are told by a long digest: two
     # different documents that share a key by chance both stay.
-    exact = keyed.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["key", "doc_id", "digest"])
+    exact = keyed.select("key", F.sha2("text", 256).alias("digest"), "doc_id", "row").dropDuplicates(["key", "digest", "doc_id"])
     return exact.join(first, "key", "left_semi").select("row.*")
 
 
