@@ -39,15 +39,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     One without a doc_id stays only if no other in its group has any. Rows that repeat a
     doc_id and its text are one document.
     """
-    keyed = _with_key(docs)
+    parts = [F.coalesce(c, F.lit("")) for c in (F.col("doc_id").cast("string"), F.sha2("text", 256))]
+    # Two different documents that share a key by chance have different digests, and both stay.
+    keyed = _with_key(docs).withColumn("digest", F.sha2(F.concat_ws(" ", *parts), 256))
     groups = jaccard_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    first = keyed.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
-    # Copies go before the join, so that a much-repeated row loads no single task. They are told by a long digest: two
-    # different documents that share a key by chance both stay.
-    exact = keyed.select("key", F.sha2("text", 256).alias("digest"), "doc_id", "row").dropDuplicates(["key", "digest", "doc_id"])
-    return exact.join(first, "key", "left_semi").select("row.*")
+    names = keyed.select("key", "digest", "doc_id").distinct()
+    first = names.join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    kept = names.join(first, "key", "left_semi").select("digest")
+    # Copies go before the join, so that a much-repeated row loads no single task.
+    return keyed.select("digest", "row").dropDuplicates(["digest"]).join(kept, "digest", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
