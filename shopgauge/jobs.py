@@ -540,3 +540,36 @@ def search_pages(spark, root) -> DataFrame:
 
     t = _t(spark, root)
     return run(t, busiest_seller(t) or "")
+
+
+def seller_delays(spark, root) -> DataFrame:
+    from shopgauge.plans.handover import seller_delays as run
+
+    return run(_t(spark, root))
+
+
+def dashboard_cube(spark, root) -> DataFrame:
+    from shopgauge.plans.cube import dashboard_cube as run
+
+    return run(_t(spark, root))
+
+
+def city_sales(spark, root) -> DataFrame:
+    from shopgauge.plans.cities import city_sales as run
+
+    return run(_t(spark, root))
+
+
+def demand_forecast(spark, root, cutoff: str = "2023-05-31") -> DataFrame:
+    from shopgauge.plans.forecast import demand_forecast as run
+
+    return run(_t(spark, root), cutoff)
+
+
+def export_changes(spark, root) -> DataFrame:
+    """Changes that the exports named ``later_`` bring to those without."""
+    from shopgauge.sources.changes import RECORD_KEYS, export_changes as run
+    from shopgauge.sources.tables import read_raw_table
+
+    later = {name: read_raw_table(spark, root, name, f"later_{name}") for name in RECORD_KEYS}
+    return run(_raw(spark, root), later)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgauge.functions.numeric import INTEGRAL, exact_mean, percent, ratio, round2, share
@@ -150,15 +150,18 @@ def executive_kpis_of(rows: DataFrame, count_once: bool = False) -> DataFrame:
         F.sum(F.col("score_sum") * rev_w).alias("score_sum"),
         F.sum(F.col("score_values") * rev_w).alias("score_values"),
     )
-    return totals.select(
+    return totals.select(*headline_figures())
+
+
+def headline_figures() -> list[Column]:
+    """The headline figures from sums of revenue, orders, people and scores."""
+    return [
         F.coalesce(round2(F.col("revenue")), _zero()).alias("total_revenue"),
         F.col("orders").cast("bigint").alias("total_orders"),
         F.col("people").cast("bigint").alias("total_customers"),
         F.coalesce(round2(ratio(F.col("revenue"), F.col("orders"))), _zero()).alias("average_order_value"),
-        F.coalesce(round2(ratio(F.col("score_sum"), F.col("score_values"))), _zero()).alias(
-            "average_rating"
-        ),
-    )
+        F.coalesce(round2(ratio(F.col("score_sum"), F.col("score_values"))), _zero()).alias("average_rating"),
+    ]
 
 
 def _scoped_payment_sums(t: Tables, f, segments) -> DataFrame:

@@ -54,13 +54,15 @@ def raw_schema(name: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_raw_table(spark: SparkSession, root: str, name: str, file: str | None = None) -> DataFrame:
     """Read one raw export table stored as Parquet under ``root``, with its columns' stored types.
 
+    The table is stored under its own name unless ``file`` names another.
+
     Columns are matched by name. Product measures may have the export's misspelt names or
     the corrected ones; a declared column that is missing fails the read.
     """
-    stored = spark.read.parquet(raw_table_path(root, name))
+    stored = spark.read.parquet(raw_table_path(root, file or name))
     columns = []
     for c in RAW_COLUMNS[name]:
         corrected = PRODUCT_RENAMES.get(c, c) if name == "products" else c

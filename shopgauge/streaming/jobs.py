@@ -1,6 +1,6 @@
-"""Streaming versions of the load and of two reports.
+"""Streaming versions of the load and of three reports.
 
-All three read Parquet files as they land in a folder, keep their progress in
+All read Parquet files as they land in a folder, keep their progress in
 a checkpoint folder on shared storage and so resume after a stop or a lost
 executor without losing or repeating rows. Exact copies are dropped across the
 whole stream with Spark's streaming deduplication; no watermark is set, because
@@ -16,6 +16,8 @@ as they are when it is read, since an order may arrive or be delivered after its
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,13 @@ def ingest_order_stream(
     return spark.read.schema(parsed.schema).parquet(target)
 
 
-def _complete_result_log(aggregated: DataFrame, target: str, checkpoint: str) -> None:
+def _complete_result_log(
+    aggregated: DataFrame, target: str, checkpoint: str, report: Callable[[DataFrame], DataFrame] = lambda result: result
+) -> None:
+    """Store ``report`` of the complete aggregates after every micro-batch."""
+
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+        report(batch).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -168,3 +174,33 @@ def stream_daily_review_scores(
         )
         .orderBy("day")
     )
+
+
+def stream_order_status(
+    spark: SparkSession,
+    orders_source: str,
+    later_source: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Orders in each status and their earliest purchase time, kept current as orders arrive and change.
+
+    An order's version in ``later_source`` replaces the one in ``orders_source``, whichever
+    arrives first. The state is one row for each order, its current version, so copies and late rows
+    change nothing, and an order that moves on leaves its old status.
+    """
+    sources = [orders_source, later_source]
+    arrived = [
+        _source(spark, folder, "shop_orders", max_files_per_trigger).select(
+            "order_id", F.struct(F.lit(version).alias("version"), "order_status", parse_timestamp(F.col("order_purchase_timestamp")).alias("purchase")).alias("order")
+        )
+        for version, folder in enumerate(sources)
+    ]
+    current = arrived[0].union(arrived[1]).groupBy("order_id").agg(F.max("order").alias("order"))
+
+    def by_status(orders: DataFrame) -> DataFrame:
+        return orders.groupBy("order.order_status").agg(F.count("*").alias("orders"), F.min("order.purchase").alias("oldest_purchase"))
+
+    _complete_result_log(current, target, checkpoint, by_status)
+    return latest_result(spark, target)
