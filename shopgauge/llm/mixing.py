@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.llm.word_tokens import word_tokens
+from shopgauge.llm.word_tokens import KEPT_WORDS, word_tokens
 
 
 @dataclass(frozen=True)
@@ -78,14 +78,14 @@ def learn_domains(labelled: DataFrame, path: str, most: int = 10_000) -> Domains
     return Domains(names, scores, min((2.0**n for n in range(-6, 5)), key=surprise))
 
 
-def domain_chances(docs: DataFrame, domains: Domains, path: str) -> DataFrame:
+def domain_chances(docs: DataFrame, domains: Domains, path: str, kept: int = KEPT_WORDS) -> DataFrame:
     """doc_id, n_tokens and chances (one for each domain) of every row. A null text counts as empty."""
 
     def score(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        encoder = word_tokens(path)
+        encoder = word_tokens(path, kept)
         for batch in batches:
             found = [np.frombuffer(encoder.packed(t.as_buffer().to_pybytes()), encoder.dtype) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -132,16 +132,19 @@ def fit_rates(members: DataFrame, weights: list[float], tokens: float | None = N
     return members.withColumn("rate", best[1])
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], path: str, tokens: float | None = None) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], path: str, tokens: float | None = None, kept: int = KEPT_WORDS
+) -> DataFrame:
     """doc_id, n_tokens, domain (the likeliest), chances (by domain) and rate of every row.
 
     ``docs`` needs doc_id and text, ``labelled`` text and domain; other columns are ignored.
     ``targets`` are the domains' weights; those of domains without labelled rows don't count,
     and domains without a weight have weight 0. Without any domain, every rate is 1. Empty texts have no tokens and sway nothing.
-    ``path`` is the tokenizer's file. Repeated rows each get a row. Needs a checkpoint folder.
+    ``path`` is the tokenizer's file, and ``kept`` how many words' ids a Python worker keeps, at about
+    200 bytes each; more save time. Repeated rows each get a row. Needs a checkpoint folder.
     """
     domains = learn_domains(labelled, path)
-    members = domain_chances(docs, domains, path).checkpoint()
+    members = domain_chances(docs, domains, path, kept).checkpoint()
     rated = fit_rates(members, [targets.get(name, 0.0) for name in domains.names], tokens)
     names = F.array(*map(F.lit, domains.names)).cast("array<string>")
     likeliest = F.get(names, F.array_position("chances", F.array_max("chances")).cast("int") - 1)

@@ -15,6 +15,9 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Id that ends each document in token files.
 END = 1
 
+#: Words whose ids each Python worker keeps when mixing is the only work of a session.
+KEPT_WORDS = 1_500_000
+
 #: Probabilities from which a document counts as good, or as toxic.
 GOOD = 0.7
 TOXIC = 0.3
@@ -86,7 +89,7 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to see each document so that languages reach their target weights."""
     docs = _table(spark, sf_dir, "documents")
-    return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGES, tokenizer_file(WORD_TOKENIZER))
+    return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGES, tokenizer_file(WORD_TOKENIZER), kept=KEPT_WORDS)
 
 
 def document_byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from functools import lru_cache
 #: ASCII white space, where bytes.split() cuts. Every tokenizer accepted here treats each of these as a break.
 BREAKS = " \t\n\r\v\f"
 
-#: Words kept per Python worker; past this the store starts afresh, which costs time only.
+#: Words kept per Python worker unless a caller has memory for more; past this the store starts
+#: afresh, which costs time only.
 KEPT_WORDS = 500_000
 
 #: Texts are cut, at white space, into slices of about this many bytes, so one long text stays small in memory.
@@ -67,10 +68,11 @@ def slices(text: bytes):
 class WordTokens:
     """Encodes texts with the file's tokenizer, as the library does without added special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = KEPT_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self._kept = kept
         self._library = Tokenizer.from_file(path)
         self._library.no_padding()
         self._library.no_truncation()
@@ -138,7 +140,7 @@ class WordTokens:
         for part in slices(text):
             words = part.split()
             if new := set(words).difference(self._words):
-                if len(self._words) > KEPT_WORDS:
+                if len(self._words) > self._kept:
                     self._words.clear()
                     new = set(words)
                 self._learn(list(new))
@@ -151,6 +153,6 @@ class WordTokens:
 
 
 @lru_cache(maxsize=2)
-def word_tokens(path: str) -> WordTokens:
+def word_tokens(path: str, kept: int = KEPT_WORDS) -> WordTokens:
     """The encoder for a file, made once in each Python worker."""
-    return WordTokens(path)
+    return WordTokens(path, kept)
