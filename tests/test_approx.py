@@ -4,8 +4,10 @@ import pytest
 
 from shopgauge import jobs
 from shopgauge.operators.quality import measures_long
+from shopgauge.plans.approx import approx_seller_profile
 from shopgauge.sources.loading import deduplicated
-from shopgauge.sources.tables import read_raw_tables
+from shopgauge.sources.tables import read_raw_tables, tables_from_raw
+from tests.fixtures import EDGE, raw_tables
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -55,3 +57,16 @@ def test_approx_median_rank_within_one_percent(spark, data_dir, folder):
         hi = sum(v <= row["median"] for v in vals) - 1
         assert row["median"] in vals
         assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n + 1
+
+
+def test_seller_sketches_take_room_only_for_values_they_saw(spark, capsys):
+    """Fixed registers for each seller would fill a task's memory when there are many sellers."""
+    items = "\n".join(f"o{i},1,p{i % 700},s1,1.00,0.50" for i in range(3000))
+    head = EDGE["order_items"].splitlines()[0]
+    profile = approx_seller_profile(tables_from_raw(raw_tables(spark, EDGE | {"order_items": f"{head}\n{items}"})))
+    profile.explain()
+    plan = capsys.readouterr().out
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+    row = profile.where("seller_id = 's1'").first()
+    assert abs(row["total_orders"] - 3000) <= 150 and abs(row["unique_products"] - 700) <= 35
+    assert str(row["seller_gmv"]) == "4500.00"
