@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopgauge.model import COLUMN_RULES, FOREIGN_KEYS, PRIMARY_KEYS
+from shopgauge.operators import quarantine
 from shopgauge.sources.loading import SET_ASIDE, quarantine_load, stored_tables, validation_report
 from shopgauge.sources.snapshot import SnapshotStore
 from shopgauge.sources.tables import read_raw_tables
@@ -75,3 +76,20 @@ def test_every_reason_by_hand(spark, scratch):
     lost = store.table(f"{SET_ASIDE}payments").select("order_id", F.col("payment_value").cast("string"), "reason").collect()
     assert [tuple(r) for r in lost] == [("o9", "6.00", "missing_parent")]
     assert store.table("payments").where("order_id is null").count() == 1
+
+
+@pytest.mark.parametrize("copied", [quarantine.COPIED_ROWS, 0])
+def test_flagged_rows_are_read_without_a_shuffle(spark, monkeypatch, capsys, copied):
+    # Made-up rows: items of a product and an order that don't exist, and a product stored twice.
+    tables = EDGE | {
+        "products": EDGE["products"] + "\np1,beleza_saude,200",
+        "order_items": EDGE["order_items"] + "\no4,1,p9,s1,1.00,1.00\no9,1,p1,s1,1.00,1.00\no1,1,p1,s1,7.00,1.00",
+    }
+    stored = stored_tables(raw_tables(spark, tables), impute=False)
+    monkeypatch.setattr(quarantine, "COPIED_ROWS", copied)
+    flagged = quarantine.flag_rows(stored)
+    flagged["order_items"].explain()  # many numbers are matched by a shuffle, once, and the rows stored
+    assert "hashpartitioning" not in capsys.readouterr().out
+    found = flagged["order_items"].where("reason is not null").groupBy("reason").count().collect()
+    assert {tuple(r) for r in found} == {("missing_parent", 2), ("repeated_key", 1)}
+    assert flagged["products"].where("reason = 'repeated_key'").count() == 1
