@@ -56,3 +56,15 @@ def test_snapshot_dashboard_equals_raw_dashboard(spark, data_dir, scratch):
     via_snapshot = jobs.snapshot_dashboard_refresh(spark, root, f"{scratch}/store")
     direct = jobs.dashboard_refresh(spark, root)
     assert sorted(via_snapshot.collect()) == sorted(direct.collect())
+
+
+@pytest.mark.parametrize("run", [D.dashboard_refresh, lambda t: D.export_reports(t, "unused")], ids=["refresh", "export"])
+def test_filtered_orders_are_found_once_for_all_reports(spark, t, monkeypatch, run):
+    reads = []
+    monkeypatch.setattr(D, "write_report_csv", lambda df, path: reads.append(df))
+    monkeypatch.setattr(D, "read_report_csv", lambda spark, path: spark.range(1))
+    monkeypatch.setattr(D, "_as_rows", lambda name, df: reads.append(df) or spark.range(1))
+    run(t)
+    assert len(reads) >= 6
+    # Only the dates to choose from may need the table again.
+    assert sum(any("shop_orders" in file for file in df.inputFiles()) for df in reads) <= 1
