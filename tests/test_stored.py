@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from shopgauge import jobs
 from shopgauge.operators.cleaning import drop_rare_duplicates
 from shopgauge.operators.quality import check_foreign_keys, check_primary_keys
 from shopgauge.sources.loading import stored_tables
@@ -44,3 +47,8 @@ def test_tables_stored_once_equal_loaded_ones(spark, data_dir):
     for name, table in stored.as_dict().items():
         assert _rows(table) == _rows(getattr(loaded, name)), name
         assert "Aggregate" not in _plan(table)
+
+
+@pytest.mark.parametrize("search", [jobs.search_pages])
+def test_searches_look_for_copies_once(spark, data_dir, search):
+    assert "RepartitionByExpression" not in _plan(search(spark, f"{data_dir}/sf0.001"))
