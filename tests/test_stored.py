@@ -7,8 +7,9 @@ import pytest
 from shopgauge import jobs
 from shopgauge.operators.cleaning import drop_rare_duplicates
 from shopgauge.operators.quality import check_foreign_keys, check_primary_keys
+from shopgauge.plans.customers import rfm_segment_table
 from shopgauge.sources.loading import stored_tables
-from shopgauge.sources.tables import load_tables, stored_once
+from shopgauge.sources.tables import load_tables, stored_once, tables_from_raw
 from tests.fixtures import raw_tables
 
 
@@ -52,3 +53,7 @@ def test_tables_stored_once_equal_loaded_ones(spark, data_dir):
 @pytest.mark.parametrize("search", [jobs.search_pages])
 def test_searches_look_for_copies_once(spark, data_dir, search):
     assert "RepartitionByExpression" not in _plan(search(spark, f"{data_dir}/sf0.001"))
+
+
+def test_segments_rest_on_stored_columns(spark):
+    assert "LogicalRDD" not in _plan(rfm_segment_table(tables_from_raw(raw_tables(spark))))
