@@ -50,7 +50,7 @@ def test_tables_stored_once_equal_loaded_ones(spark, data_dir):
         assert "Aggregate" not in _plan(table)
 
 
-@pytest.mark.parametrize("search", [jobs.search_pages])
+@pytest.mark.parametrize("search", [jobs.search_pages, jobs.search_drilldown])
 def test_searches_look_for_copies_once(spark, data_dir, search):
     assert "RepartitionByExpression" not in _plan(search(spark, f"{data_dir}/sf0.001"))
 
