@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopgauge import jobs
 from shopgauge.operators.cleaning import drop_rare_duplicates
 from shopgauge.operators.quality import check_foreign_keys, check_primary_keys
+from shopgauge.plans.cube import dashboard_cube
 from shopgauge.plans.customers import rfm_segment_table
 from shopgauge.sources.loading import stored_tables
 from shopgauge.sources.tables import load_tables, stored_once, tables_from_raw
@@ -57,3 +59,9 @@ def test_searches_look_for_copies_once(spark, data_dir, search):
 
 def test_segments_rest_on_stored_columns(spark):
     assert "LogicalRDD" not in _plan(rfm_segment_table(tables_from_raw(raw_tables(spark))))
+
+
+def test_cube_groups_each_level_apart(spark):
+    cube = dashboard_cube(tables_from_raw(raw_tables(spark)))
+    assert _plan(cube).count("explode(array_append(types") == 4
+    assert cube.where(F.col("month").isNull() & (F.col("state") == "All")).count()
