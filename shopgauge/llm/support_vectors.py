@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,7 +172,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: i
 
     def distinct(batches: Iterator) -> Iterator:
         import numpy as np
-        import pyarrow as pa
 
         of = grams()
         for batch in batches:
@@ -186,7 +185,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: i
 
     def places(batches: Iterator) -> Iterator:
         import numpy as np
-        import pyarrow as pa
 
         for batch in batches:
             held = [np.flatnonzero(np.isin(keys, g.values.to_numpy(), assume_unique=True)).astype(np.int32) for g in batch.column("grams")]
@@ -199,10 +197,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, grams: Callable, most: i
 def probability(text: Column, model: Classifier, grams: Callable) -> Column:
     """The probability of label 1 for a column of texts. ``grams`` is as in ``fit``; a null text counts as empty."""
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         keys, of = grams(), model.scorer()
         for batch in batches:
-            yield pd.Series([of(keys(t.encode())) for t in batch], dtype="float64")
+            yield pa.array([of(keys(t.as_buffer().to_pybytes())) for t in batch], pa.float64())
 
     return scores(F.coalesce(text, F.lit("")))

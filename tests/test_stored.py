@@ -1,6 +1,8 @@
 """Jobs that store tables find copies and broken keys without moving whole rows."""
 
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +67,8 @@ def test_cube_groups_each_level_apart(spark):
     cube = dashboard_cube(tables_from_raw(raw_tables(spark)))
     assert _plan(cube).count("explode(array_append(types") == 4
     assert cube.where(F.col("month").isNull() & (F.col("state") == "All")).count()
+
+
+def test_classifiers_keep_pandas_out_of_the_tasks():
+    code = "import sys, shopgauge.llm.quality, shopgauge.llm.toxicity; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code]).returncode == 0
