@@ -65,7 +65,7 @@ def test_segments_rest_on_stored_columns(spark):
 
 def test_cube_groups_each_level_apart(spark):
     cube = dashboard_cube(tables_from_raw(raw_tables(spark)))
-    assert _plan(cube).count("explode(array_append(types") == 4
+    assert len(re.findall(r"Generate explode\(.*types#", _plan(cube))) == 4
     assert cube.where(F.col("month").isNull() & (F.col("state") == "All")).count()
 
 
