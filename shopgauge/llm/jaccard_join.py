@@ -11,7 +11,8 @@ a candidate must share as many more of them before it is verified against the wh
 A key that very many classes look under, such as one of a much-copied text, would still give
 all their pairs. So its members meet in blocks of bounded size instead: there their whole sets
 are compared, and only as many links come out as it takes to join what is
-linked.
+linked. Versions of one text share most of their keys, so keys with much the same members form
+a crowd, whose members meet once and not again under each key.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shopgauge.llm.shingles import Shingles
 from shopgauge.operators.components import connected_components
+from shopgauge.session import stored
 
 #: Keys in a sketch.
 SKETCH = 48
@@ -110,6 +112,17 @@ def prefixes(classes: DataFrame) -> DataFrame:
     return held.withColumn("need", best).select("class", "need", F.explode(F.slice("keys", 1, room + F.col("need"))["key"]).alias("key"))
 
 
+def with_crowds(posts: DataFrame) -> DataFrame:
+    """``posts`` with the crowd of each key that more than FEW classes look under, null for other keys.
+
+    A crowd is named after the smallest class under its keys. Classes are random numbers, so two
+    keys fall into one crowd with a chance equal to the similarity of their members: those of
+    near copies nearly always do, and unlike ones seldom make a crowd larger than its keys.
+    """
+    crowds = posts.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("crowd")).where(F.col("n") > FEW)
+    return posts.join(crowds.select("key", "crowd"), "key", "left")
+
+
 def _candidates(posts: DataFrame) -> DataFrame:
     """a and b: pairs that share as many keys as either needs."""
     theirs = posts.select("key", F.col("class").alias("b"), F.col("need").alias("their_need"))
@@ -189,8 +202,8 @@ def joining_links(sets: list):
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def _links_in_blocks(posts: DataFrame, sets: DataFrame) -> DataFrame:
-    """a and b: links that join all classes which share a key of ``posts`` and are linked."""
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """a and b: links that join all classes which share a crowd in ``members`` and are linked."""
 
     def compare(table):
         import numpy as np
@@ -200,10 +213,10 @@ def _links_in_blocks(posts: DataFrame, sets: DataFrame) -> DataFrame:
         links = joining_links([np.frombuffer(s.as_buffer(), np.uint64) for s in table["set"]])
         return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    blocks = posts.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = members.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("own")
-    members = posts.join(blocks, "key").select("key", "class", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return members.join(sets, "class").groupBy("key", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compare, "a long, b long")
+    members = members.join(blocks, "crowd").select("crowd", "class", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return members.join(sets, "class").groupBy("crowd", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -222,12 +235,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("class", "r.*")
         .checkpoint()
     )
-    posts = prefixes(classes).checkpoint()
+    posts = stored(with_crowds(stored(prefixes(classes), "posts")), "crowds")
     active = classes.join(posts.select("class").distinct(), "class", "left_semi").checkpoint()
     sets = shingle_sets(docs, active.select("doc_id")).checkpoint()
-    crowded = posts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FEW).select("key")
-    links = _verified(_similar_sketches(_candidates(posts.join(crowded, "key", "left_anti")), active), sets)
-    links = links.union(_links_in_blocks(posts.join(crowded, "key", "left_semi"), sets))
+    links = _verified(_similar_sketches(_candidates(posts.where("crowd is null")), active), sets)
+    links = links.union(_links_in_blocks(posts.where("crowd is not null").select("crowd", "class").distinct(), sets))
     groups = connected_components(links)
     rows = rows.select("doc_id", "n_shingles", "class").join(groups, F.col("class") == F.col("node"), "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "class").alias("group"))

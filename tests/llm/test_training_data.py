@@ -187,6 +187,22 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_versions_of_one_text_meet_a_few_times_each(spark):
+    rnd = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    for copies in (100, 300):
+        texts = []
+        for i in range(copies):
+            words = list(base)
+            words[rnd.randrange(150)] = f"new{i}"
+            texts.append((i, " ".join(words)))
+        rows = jaccard_join.sketches(spark.createDataFrame(texts, "doc_id long, text string"))
+        posts = jaccard_join.with_crowds(jaccard_join.prefixes(rows)).where("crowd is not null").collect()
+        assert len(posts) > 20 * copies
+        assert len({(r["crowd"], r["class"]) for r in posts}) < 5 * copies
+        assert len({(r["key"], r["crowd"]) for r in posts}) == len({r["key"] for r in posts})
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
