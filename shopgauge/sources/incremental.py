monthly_incremental_load: clean each exported table once

Symptom: the load read and deduplicated the exported orders eight times and every staged table six times.
Evidence: Spark's event log over 40,000 orders: 8 scans of orders, 4 of items, 6 of each staged table; 2,408,571 rows read, 66 MB shuffled, at most 544 MB of execution memory in a task.
Fix: store each cleaned table once, with its digest taken while it is written, and assign batches from the stored columns; store the small summary of the staged batches before comparing it.
Effect: at 1 GB of input CPU 1788 -> 1628 s, shuffle 6.76 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 6.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1047 -> 336 MB; at 6 GB of input CPU 6638 -> 4667 s, shuffle 40.98 -> 33.56 GB, spill 0.00 -> 0.00 GB, read 70.50 -> 37.93 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 1047 -> 503 MB; with hot keys, at 1 GB of input CPU 1975 -> 1420 s, shuffle 6.62 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 6.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 1047 -> 336 MB.

@@ -30,11 +30,11 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopgauge.model import Tables
+from shopgauge.session import stored
 from shopgauge.sources.snapshot import new_snapshot_id
 
 FINAL_BATCH = "final"
@@ -95,14 +95,14 @@ def _summary(columns: list[str]) -> list:
     return [F.count(F.lit(1)).alias("rows"), F.coalesce(digest, F.lit("0")).alias("digest")]
 
 
-def _export_digest(t: Tables) -> str:
-    """Tells one export from another by the rows of its tables."""
-    parts = None
+def _stored_export(t: Tables) -> tuple[SimpleNamespace, str]:
+    """The export's tables, each cleaned and stored once, and a digest that tells it from another by its rows."""
+    tables, parts = {}, []
     for name in MERGE_KEYS:
-        df = getattr(t, name)
-        part = df.agg(*_summary(df.columns)).select(F.lit(name).alias("table"), "rows", "digest")
-        parts = part if parts is None else parts.unionByName(part)
-    return ";".join(":".join(map(str, r)) for r in sorted(parts.collect()))
+        df, seen = getattr(t, name), Observation()
+        tables[name] = stored(df.observe(seen, *_summary(df.columns)), f"export-{name}")
+        parts.append(f"{name}:{seen.get['rows']}:{seen.get['digest']}")
+    return SimpleNamespace(**tables), ";".join(sorted(parts))
 
 
 class MonthlyLoad:
@@ -123,12 +123,11 @@ class MonthlyLoad:
         return f"{self.root}/tables/{table}/{BATCH}={batch}/attempt={attempt}"
 
     def _log(self, path: str, schema: str) -> DataFrame:
-        try:
+        # A failed read would also be reported to every observer of the session, so look first.
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
             return self.spark.read.schema(schema).json(path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
 
     def committed(self) -> DataFrame:
         """(table, rows, digest, batch, attempt) of every committed batch attempt."""
@@ -141,7 +140,7 @@ class MonthlyLoad:
         newest = max((r["staging"] for r in rows), default=None)
         return [r for r in rows if r["staging"] == newest]
 
-    def _merged(self, t: Tables) -> SimpleNamespace:
+    def _merged(self, t: SimpleNamespace) -> SimpleNamespace:
         """The tables of ``t`` and the stored rows that none of theirs replaces."""
         merged = {}
         for name, key in MERGE_KEYS.items():
@@ -152,7 +151,7 @@ class MonthlyLoad:
             merged[name] = rows
         return SimpleNamespace(**merged)
 
-    def _stage_export(self, t: Tables, export: str) -> None:
+    def _stage_export(self, t: SimpleNamespace, export: str) -> None:
         """Stage every table's rows partitioned by batch, with a marker written last.
 
         An interrupted staging is redone in a new folder.
@@ -166,8 +165,9 @@ class MonthlyLoad:
             b = staged.groupBy(F.col(BATCH).cast("string").alias(BATCH)).agg(*_summary(staged.drop(BATCH).columns))
             b = b.select(F.lit(name).alias("table"), BATCH, "rows", "digest")
             held = b if held is None else held.unionByName(b)
-        stored = self.current_attempts().where("rows > 0").select("table", BATCH, "rows", "digest")
-        changed = held.exceptAll(stored).union(stored.exceptAll(held)).select(BATCH).distinct()
+        held = stored(held, "held-batches")  # compared several times below, but the staged rows are read only here
+        loaded = self.current_attempts().where("rows > 0").select("table", BATCH, "rows", "digest")
+        changed = held.exceptAll(loaded).union(loaded.exceptAll(held)).select(BATCH).distinct()
         emptied = changed.join(held, BATCH, "left_anti").select(F.lit("orders").alias("table"), BATCH, F.lit(0).alias("rows"), F.lit("0").alias("digest"))
         loads = held.join(changed, BATCH, "left_semi").select("table", BATCH, "rows", "digest").unionByName(emptied)
         if loads.isEmpty():
@@ -180,10 +180,10 @@ class MonthlyLoad:
 
         Returns the staging id and the batches it loads, in load order.
         """
-        export = _export_digest(t)
+        tables, export = _stored_export(t)
         rows = self._latest_staging()
         if not rows or rows[0]["export"] != export:
-            self._stage_export(t, export)
+            self._stage_export(tables, export)
         return self._use_latest()
 
     def _use_latest(self) -> tuple[str, list[str]]:

@@ -10,6 +10,7 @@ from shopgauge.plans import reports as R
 from shopgauge.sources.incremental import MonthlyLoad
 from shopgauge.sources.tables import load_tables, read_raw_table, read_raw_tables, tables_from_raw
 from shopgauge.streaming.jobs import stream_monthly_revenue
+from tests.fixtures import EDGE, raw_tables
 
 
 def _rows(df):
@@ -35,6 +36,30 @@ def test_later_export_is_merged_by_key(spark, data_dir, scratch):
     assert load.committed().count() == attempts
 
 
+def test_monthly_load_reads_every_order_once(spark, scratch):
+    # Made-up rows: payments without an order, one of them twice, and a copied order.
+    order = "\no8,c4,delivered,2018-06-01 00:00:00,2018-06-05 00:00:00,2018-06-10 00:00:00"
+    raw = raw_tables(spark, EDGE | {
+        "shop_orders": EDGE["shop_orders"] + order,
+        "order_payments": EDGE["order_payments"] + "\n,1,voucher,1,5.00\n,1,voucher,1,5.00\n,1,voucher,1,6.00\no9,1,voucher,1,6.00",
+    })
+    read, orders = spark.sparkContext.accumulator(0), raw["shop_orders"]
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    counted = spark.createDataFrame(spark.sparkContext.parallelize(orders.collect(), 2).map(seen), orders.schema)
+    t = tables_from_raw({**raw, "shop_orders": counted})
+    load = MonthlyLoad(spark, scratch)
+    got = {r["table"]: r["rows"] for r in load.run(t).collect()}
+    assert got == {"customers": 7, "orders": 8, "order_items": 4, "payments": 11, "reviews": 4, "products": 3, "sellers": 3}
+    assert read.value == orders.count()
+    attempts = load.committed().count()
+    load.run(t)
+    assert load.committed().count() == attempts
+
+
 def test_payment_counts_once_its_order_is_delivered(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     raw = read_raw_tables(spark, root)
