@@ -98,3 +98,14 @@ def raw_tables(spark, tables: dict[str, str] = EDGE) -> dict:
         schema = T.StructType([T.StructField(c, _type(c), True) for c in cols])
         out[name] = spark.createDataFrame(rows, schema)
     return out
+
+
+def counted(spark, df) -> tuple:
+    """The same rows, and an accumulator of how many of them were read, repeated reads included."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(df.collect(), 2).map(seen), df.schema), read

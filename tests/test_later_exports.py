@@ -10,7 +10,7 @@ from shopgauge.plans import reports as R
 from shopgauge.sources.incremental import MonthlyLoad
 from shopgauge.sources.tables import load_tables, read_raw_table, read_raw_tables, tables_from_raw
 from shopgauge.streaming.jobs import stream_monthly_revenue
-from tests.fixtures import EDGE, raw_tables
+from tests.fixtures import EDGE, counted, raw_tables
 
 
 def _rows(df):
@@ -43,18 +43,12 @@ def test_monthly_load_reads_every_order_once(spark, scratch):
         "shop_orders": EDGE["shop_orders"] + order,
         "order_payments": EDGE["order_payments"] + "\n,1,voucher,1,5.00\n,1,voucher,1,5.00\n,1,voucher,1,6.00\no9,1,voucher,1,6.00",
     })
-    read, orders = spark.sparkContext.accumulator(0), raw["shop_orders"]
-
-    def seen(row):
-        read.add(1)
-        return row
-
-    counted = spark.createDataFrame(spark.sparkContext.parallelize(orders.collect(), 2).map(seen), orders.schema)
-    t = tables_from_raw({**raw, "shop_orders": counted})
+    orders, read = counted(spark, raw["shop_orders"])
+    t = tables_from_raw({**raw, "shop_orders": orders})
     load = MonthlyLoad(spark, scratch)
     got = {r["table"]: r["rows"] for r in load.run(t).collect()}
     assert got == {"customers": 7, "orders": 8, "order_items": 4, "payments": 11, "reviews": 4, "products": 3, "sellers": 3}
-    assert read.value == orders.count()
+    assert read.value == raw["shop_orders"].count()
     attempts = load.committed().count()
     load.run(t)
     assert load.committed().count() == attempts

@@ -10,7 +10,7 @@ from shopgauge.operators import quarantine
 from shopgauge.sources.loading import SET_ASIDE, quarantine_load, stored_tables, validation_report
 from shopgauge.sources.snapshot import SnapshotStore
 from shopgauge.sources.tables import read_raw_tables
-from tests.fixtures import EDGE, raw_tables
+from tests.fixtures import EDGE, counted, raw_tables
 
 
 def plain_reasons(tables):
@@ -93,3 +93,18 @@ def test_flagged_rows_are_read_without_a_shuffle(spark, monkeypatch, capsys, cop
     found = flagged["order_items"].where("reason is not null").groupBy("reason").count().collect()
     assert {tuple(r) for r in found} == {("missing_parent", 2), ("repeated_key", 1)}
     assert flagged["products"].where("reason = 'repeated_key'").count() == 1
+
+
+def test_rows_set_aside_are_found_once(spark):
+    # Made-up rows: an order twice, an item without an order id, and one of an order that doesn't exist.
+    tables = EDGE | {
+        "shop_orders": EDGE["shop_orders"] + "\no8,c3,canceled,2018-05-02 00:00:00,,",
+        "order_items": EDGE["order_items"] + "\n,1,p1,s1,1.00,1.00\no9,1,p1,s1,1.00,1.00",
+    }
+    stored = stored_tables(raw_tables(spark, tables), impute=False)
+    orders, read = counted(spark, stored["orders"])
+    flagged = quarantine.flag_rows(stored | {"orders": orders})
+    assert quarantine.kept_rows(flagged["orders"]).count() == 9 == read.value
+    aside = flagged["order_items"].where("reason is not null")
+    assert sorted((r["order_id"] or "", r["reason"]) for r in aside.collect()) == [("", "column"), ("o9", "missing_parent")]
+    assert not [f for f in aside.inputFiles() if "numbered-rows" in f]  # the whole table isn't searched again
