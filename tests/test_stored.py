@@ -14,7 +14,7 @@ from shopgauge.plans.cube import dashboard_cube
 from shopgauge.plans.customers import rfm_segment_table
 from shopgauge.sources.loading import stored_tables
 from shopgauge.sources.tables import load_tables, stored_once, tables_from_raw
-from tests.fixtures import raw_tables
+from tests.fixtures import EDGE, counted, raw_tables
 
 
 def _plan(df) -> str:
@@ -40,6 +40,15 @@ def test_loads_group_no_rows_without_a_copy(spark):
         assert "RepartitionByExpression" not in plan and "LeftAnti" in plan
 
 
+def test_medians_rest_on_stored_products(spark):
+    # Made-up rows: a product twice, and one without an id or measures.
+    raw = raw_tables(spark, EDGE | {"products": EDGE["products"] + "\np2,sem_traducao,205\n,,"})
+    products, read = counted(spark, raw["products"])
+    got = stored_tables(raw | {"products": products}, payment_ids=False)["products"]
+    assert sorted((r["product_id"] or "", r["product_weight_g"]) for r in got.collect()) == [("", 152.5), ("p1", 100), ("p2", 205), ("p3", 152.5)]
+    assert read.value <= 3 * raw["products"].count()  # to hash them, for those without a copy, and for the others
+
+
 def test_text_keys_are_checked_by_short_digests(spark):
     tables = stored_tables(raw_tables(spark), impute=False)
     for report in (check_primary_keys(tables), check_foreign_keys(tables)):
